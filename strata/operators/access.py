@@ -295,19 +295,21 @@ def location_keys(storage_locations: DataFrame) -> DataFrame:
     )
 
 
-def path_prefixes(files: DataFrame, path: str = "path") -> DataFrame:
+def path_prefixes(files: DataFrame, path: str = "path", keep_unmatched: bool = False) -> DataFrame:
     """Add ``url_key``: one row per '/' in the path, holding the text before it.
 
     A location with url key K covers a path exactly when the path starts with
     K + '/', that is when K is one of these prefixes. This turns the prefix
-    test into an equi-join, with no cross product.
+    test into an equi-join, with no cross product. With ``keep_unmatched`` a
+    path holding no '/' keeps one row with a NULL key.
     """
     slashes = f"size(split(`{path}`, '/')) - 1"
     prefixes = F.expr(
         f"CASE WHEN {slashes} > 0 THEN transform(sequence(1, {slashes}), "
         f"i -> substring_index(`{path}`, '/', i)) ELSE array() END"
     )
-    return files.withColumn("url_key", F.explode(prefixes))
+    explode = F.explode_outer if keep_unmatched else F.explode
+    return files.withColumn("url_key", explode(prefixes))
 
 
 def file_locations(lake_files: DataFrame, storage_locations: DataFrame) -> DataFrame:
@@ -327,7 +329,7 @@ def files_outside_locations(
     """Distinct file rows that no storage location covers."""
     locs = broadcast_if_small(location_keys(storage_locations).select("url_key").distinct())
     files = lake_files.select("path", "size_bytes", "modified_at")
-    covered = path_prefixes(files).join(
+    covered = path_prefixes(files, keep_unmatched=True).join(
         locs.withColumn("hit", F.lit(1)), "url_key", "left"
     )
     return (
