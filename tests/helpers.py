@@ -50,4 +50,8 @@ def same_rows(df, con, sql):
 
 
 def rows(df, *cols):
-    return sorted(tuple(r[c] for c in cols) for r in df.collect())
+    """Selected columns of every row, sorted with NULLs first."""
+    def key(t):
+        return tuple((v is not None, v if v is not None else 0) for v in t)
+
+    return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=key)
