@@ -88,7 +88,7 @@ def fit_cancellation_model(history: DataFrame, activity: DataFrame, seed: int =
     assembler = VectorAssembler(
         inputCols=NUMERIC + [f"{c}_idx" for c in CATEGORICAL], outputCol="features"
     )
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, seed=seed)
+    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=4, seed=seed)
     model = Pipeline(stages=[*indexers, assembler, gbt]).fit(feats.where(~F.col("held_out")))
     scored = model.transform(feats)
     prob = vector_to_array("probability")[1]

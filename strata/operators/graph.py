@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from strata.session import cut_lineage
@@ -40,11 +40,11 @@ def reachable(
     first = e
     if start is not None:
         first = e.join(start.select(F.col(src).alias("a")).distinct(), "a", "left_semi")
-    frontier = cut_lineage(first.withColumn("depth", F.lit(1)))
+    frontier, size = _materialize(first.withColumn("depth", F.lit(1)))
     found = [frontier]
     step = e.withColumnRenamed("a", "via").withColumnRenamed("b", "nb")
     for depth in range(2, max_rounds + 1):
-        if frontier.isEmpty():
+        if size == 0:
             break
         seen = reduce(DataFrame.unionByName, [f.select("a", "b") for f in found])
         nxt = (
@@ -54,9 +54,16 @@ def reachable(
             .join(seen, ["a", "b"], "left_anti")
             .withColumn("depth", F.lit(depth))
         )
-        frontier = cut_lineage(nxt)
+        frontier, size = _materialize(nxt)
         found.append(frontier)
     out = reduce(DataFrame.unionByName, found)
     return out.select(
         F.col("a").alias(src), F.col("b").alias(dst), F.col("depth").cast("int")
     )
+
+
+def _materialize(df: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint ``df`` and learn its row count from the same job."""
+    obs = Observation()
+    saved = cut_lineage(df.observe(obs, F.count(F.lit(1)).alias("rows")))
+    return saved, int(obs.get["rows"])
