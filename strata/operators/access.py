@@ -106,7 +106,9 @@ def grants_in_force(grant_log: DataFrame) -> DataFrame:
     A triple is in force when, among its GRANT / REVOKE entries and every
     REPLACE entry on the same object, the latest (highest ``seq``) is a GRANT.
     Privileges compare trimmed and upper-cased. One aggregation per triple and
-    one per replaced object, both with map-side partial aggregation.
+    one per replaced object; both keep fixed-width buffers (``max`` and
+    ``max_by`` of a boolean), so they run as hash aggregates with map-side
+    partial aggregation.
     """
     log = grant_log.select("seq", "action", "object_id", "principal", "privilege")
     latest = (
@@ -117,7 +119,10 @@ def grants_in_force(grant_log: DataFrame) -> DataFrame:
         )
         .withColumn("privilege", normalized_privilege())
         .groupBy("principal", "object_id", "privilege")
-        .agg(F.max(F.struct("seq", "action")).alias("last"))
+        .agg(
+            F.max("seq").alias("last_seq"),
+            F.max_by(F.col("action") == "GRANT", "seq").alias("last_is_grant"),
+        )
     )
     replaced = (
         log.where(F.col("action") == "REPLACE")
@@ -127,14 +132,14 @@ def grants_in_force(grant_log: DataFrame) -> DataFrame:
     return (
         latest.join(replaced, "object_id", "left")
         .where(
-            (F.col("last.action") == "GRANT")
-            & (F.col("replaced_seq").isNull() | (F.col("last.seq") > F.col("replaced_seq")))
+            F.col("last_is_grant")
+            & (F.col("replaced_seq").isNull() | (F.col("last_seq") > F.col("replaced_seq")))
         )
         .select(
             "principal",
             "object_id",
             "privilege",
-            F.col("last.seq").alias("grant_seq"),
+            F.col("last_seq").alias("grant_seq"),
         )
     )
 
