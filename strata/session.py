@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Sides of a join that may be broadcast when a count proves them this small.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 500_000
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

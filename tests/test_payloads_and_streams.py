@@ -58,3 +58,47 @@ def test_stream_daily_mean_keeps_state_across_restarts(spark):
     dedup = jobs.dedup_readings(spark, f"{landing}/*", work_dir(spark, "d"), work_dir(spark, "dc"))
     assert dedup.count() == 3
     assert dedup.where(F.col("heartrate").isNull()).count() == 1
+
+
+def test_watermark_closes_hours_and_drops_too_late(spark):
+    landing, sink, ckpt = (work_dir(spark, n) for n in ("land", "sink", "ckpt"))
+    h = dt.datetime(2020, 1, 1, 10, 5)
+
+    def land(i, recs):
+        spark.createDataFrame(recs, jobs.READINGS_SCHEMA).coalesce(1).write.option(
+            "timestampFormat", jobs.JSON_TIMESTAMP_FORMAT
+        ).json(f"{landing}/a{i}")
+
+    land(0, [(1, "m", "n", h, 60.0, h), (1, "m", "n", h, 80.0, h)])
+    jobs.stream_watermarked_hourly_mean(spark, f"{landing}/*", sink, ckpt, lateness="1 hour")
+    later = h + dt.timedelta(hours=5)
+    land(1, [(1, "m", "n", later, 50.0, later)])
+    jobs.stream_watermarked_hourly_mean(spark, f"{landing}/*", sink, ckpt, lateness="1 hour")
+    land(2, [(1, "m", "n", h, 100.0, later)])  # arrives after its hour closed
+    out = jobs.stream_watermarked_hourly_mean(spark, f"{landing}/*", sink, ckpt, lateness="1 hour")
+    got = [(r.window_start, r.readings, r.avg_heartrate) for r in out.collect()]
+    assert got == [(dt.datetime(2020, 1, 1, 10), 2, 70.0)]
+
+
+def test_governed_views_follow_the_caller(spark):
+    from strata.plans.heart_rate import publish_governed_readings
+    from strata.session import fresh_schema
+
+    me = spark.sql("SELECT current_user()").first()[0]
+    t = dt.datetime(2020, 2, 1, 8)
+    readings = spark.createDataFrame(
+        [(23, "10000001", "Ann", t, 70.0, t), (37, "10000002", "Bob", t, 80.0, t), (None, "7", "Cy", t, 90.0, t)],
+        jobs.READINGS_SCHEMA,
+    )
+    inside = spark.createDataFrame([(me, "team"), ("team", "analysts")], "member string, group_name string")
+    s = fresh_schema(spark, "gov")
+    silver = publish_governed_readings(spark, readings, s, inside)
+    assert silver.columns == ["device_id", "mrn", "name", "time", "heartrate"] and silver.count() == 3
+    assert rows(spark.table(f"{s}.masked_restricted_readings"), "mrn", "device_id") == [("******01", 23)]
+    assert {r.mrn for r in spark.table(f"{s}.redacted_daily_mean").collect()} == {"REDACTED"}
+    outside = spark.createDataFrame([("someone", "analysts")], "member string, group_name string")
+    s2 = fresh_schema(spark, "gov")
+    publish_governed_readings(spark, readings, s2, outside)
+    assert spark.table(f"{s2}.restricted_readings").count() == 3
+    assert spark.sql(f"SELECT {s2}.mask_keep_last('sensitive data')").first()[0] == "************ta"
+    assert spark.table(f"{s2}.object_grants").where("principal = 'analysts'").count() == 5
