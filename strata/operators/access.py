@@ -146,8 +146,9 @@ def grants_in_force(grant_log: DataFrame) -> DataFrame:
 
 def _held(identity: DataFrame, grants: DataFrame) -> DataFrame:
     """Expand grants to every principal whose identities include the grantee."""
-    return identity.join(grants, identity["identity"] == grants["principal"]).select(
-        identity["principal"], grants["object_id"], grants["privilege"]
+    i, g = identity.alias("i"), grants.alias("g")
+    return i.join(g, F.col("i.identity") == F.col("g.principal")).select(
+        F.col("i.principal"), F.col("g.object_id"), F.col("g.privilege")
     )
 
 
@@ -161,7 +162,7 @@ def effective_object_access(
     holds USAGE on that schema's catalog (possibly three different identities);
     plus ``(owner, o, 'OWNER')`` for every object with an owner.
     """
-    ident = cut_lineage(identities(memberships, grant_log))
+    ident = identities(memberships, grant_log)
     gif = grants_in_force(grant_log).where(
         F.col("privilege").isin("USAGE", *OBJECT_PRIVILEGES)
     )
