@@ -106,13 +106,32 @@ def ingest_readings(spark: SparkSession, landing: str, sink: str, checkpoint: st
 
 def dedup_readings(spark: SparkSession, landing: str, sink: str, checkpoint: str) -> DataFrame:
     """Keep one row per reading (NULL-equal on the five measured columns) with
-    its earliest arrival. No reading is dropped for lateness, so the state
-    holds one small row per distinct reading; it is kept in the checkpoint."""
-    stream = read_landing(spark, landing, "json", READINGS_SCHEMA)
-    agg = stream.groupBy(*READING_KEY).agg(F.min("arrived_at").alias("arrived_at"))
-    update_to_changelog(agg, sink, checkpoint)
-    log = spark.read.parquet(sink)
-    return log.groupBy(*READING_KEY).agg(F.min("arrived_at").alias("arrived_at"))
+    its earliest arrival, and write each reading once.
+
+    The state holds, per reading, its earliest arrival and the first and last
+    micro-batch times it was seen in (``current_timestamp()`` is the batch
+    time in a stream, fixed on retry). A reading is written only in the batch
+    where it first appears (first seen equals last seen); later resends update
+    the state but are not written again. Files land in arrival order, so the
+    first batch holding a reading also holds its earliest arrival. No reading
+    is dropped for lateness, so the state keeps one small row per reading."""
+    stream = read_landing(spark, landing, "json", READINGS_SCHEMA).withColumn(
+        "seen", F.current_timestamp()
+    )
+    agg = stream.groupBy(*READING_KEY).agg(
+        F.min("arrived_at").alias("arrived_at"),
+        F.min("seen").alias("first_seen"),
+        F.max("seen").alias("last_seen"),
+    )
+    write_new = _batch_writer(sink)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.where(F.col("first_seen") == F.col("last_seen"))
+        write_new(fresh.select(*READING_KEY, "arrived_at"), batch_id)
+
+    _run(agg.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    schema = T.StructType(READINGS_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
+    return spark.read.schema(schema).parquet(sink).drop("batch_id")
 
 
 def stream_daily_mean(spark: SparkSession, landing: str, sink: str, checkpoint: str) -> DataFrame:

@@ -102,3 +102,21 @@ def test_governed_views_follow_the_caller(spark):
     assert spark.table(f"{s2}.restricted_readings").count() == 3
     assert spark.sql(f"SELECT {s2}.mask_keep_last('sensitive data')").first()[0] == "************ta"
     assert spark.table(f"{s2}.object_grants").where("principal = 'analysts'").count() == 5
+
+
+def test_dedup_writes_each_reading_once(spark):
+    landing, sink, ckpt = (work_dir(spark, n) for n in ("land", "sink", "ckpt"))
+    t = dt.datetime(2020, 1, 1, 10)
+
+    def land(i, recs):
+        spark.createDataFrame(recs, jobs.READINGS_SCHEMA).coalesce(1).write.option(
+            "timestampFormat", jobs.JSON_TIMESTAMP_FORMAT
+        ).json(f"{landing}/a{i}")
+
+    land(0, [(1, None, "n", t, 60.0, t + dt.timedelta(minutes=2)), (1, None, "n", t, 60.0, t + dt.timedelta(minutes=1))])
+    jobs.dedup_readings(spark, f"{landing}/*", sink, ckpt)
+    land(1, [(1, None, "n", t, 60.0, t + dt.timedelta(days=1)), (2, "m", "n", t, 70.0, t)])
+    out = jobs.dedup_readings(spark, f"{landing}/*", sink, ckpt)
+    got = rows(out, "device_id", "arrived_at")
+    assert got == [(1, t + dt.timedelta(minutes=1)), (2, t)]
+    assert jobs.dedup_readings(spark, f"{landing}/*", sink, ckpt).count() == 2
