@@ -169,7 +169,8 @@ class WordBpe:
         symbols[starts + lengths - 1] = self.last[text[starts + lengths - 1]]
         order = np.argsort(lengths, kind="stable")
         counts = np.zeros(len(pieces), np.int64)
-        for rows in np.split(order, range(4096, len(order), 4096)):
+        for k in range(0, len(order), 4096):
+            rows = order[k : k + 4096]
             width = int(lengths[rows[-1]])
             ids = np.full((len(rows), width + 1), -1)
             inside = np.arange(width + 1) < lengths[rows, None]
