@@ -17,6 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     written to the shared checkpoint folder.
     """
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
+    edges = cut_lineage(edges)
     before = None
     while True:
         both = edges.union(edges.select("b", "a"))
