@@ -16,11 +16,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.batches import filled, map_texts
+from strata.llm.batches import filled, map_texts, slices
 from strata.llm.toxicity import held_out
 from strata.session import read_table
 
 UNKNOWN = "und"
+LEAST_SCORE = 0.3  # of a text that is in some known language
 UNITS = 12
 WINDOW = 128  # bytes that the networks read at a time
 SAMPLE = 400  # labelled texts of each language to learn from
@@ -208,6 +209,25 @@ def identify_language(df: DataFrame, model: LanguageModel) -> DataFrame:
     return map_texts(df.select("doc_id", "text"), "doc_id long, lang_pred string, score double", make)
 
 
+def keep_identified(df: DataFrame, model: LanguageModel, least: float = LEAST_SCORE) -> DataFrame:
+    """Rows whose ``text`` is in a known language, with all columns; ``lang`` is filled in where null.
+
+    Texts without letters, and those whose likeliest language scores below ``least``, go.
+    """
+    shared = df.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                names, scores = shared.value.predict(part.column("text"))
+                names = pa.array(names, pa.string())
+                lang = part.schema.get_field_index("lang")
+                part = part.set_column(lang, "lang", pc.coalesce(part.column("lang"), names))
+                yield part.filter(pc.and_(pc.not_equal(names, UNKNOWN), pa.array(scores >= least)))
+
+    return df.mapInArrow(run, df.schema)
+
+
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predict the language of every document with a model learned from four fifths of them."""
     documents = read_table(spark, source_dir, "documents")

@@ -209,13 +209,14 @@ def search_cell(table: pa.Table, percent: int) -> pa.Table:
 
 
 def near_duplicate_groups(df: DataFrame, width: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    """For each row: ``doc_id``, ``n_shingles``, ``component_id``, ``n_links``, ``group`` and ``key``.
 
     A set holds the distinct ``width``-word runs of a ``text``, lower-case for A to Z; a
     shorter text is one run. Rows link when ``100 * common >= percent * all``. Null and
     empty texts link with nothing. ``component_id`` is the smallest ``doc_id`` that links
-    reach, and ``n_links`` counts the rows that a row links with. Repeated rows stay, and
-    rows without an id take part.
+    reach, and ``n_links`` counts the rows that a row links with. ``group`` is the same for
+    all rows of a component, also where none has an id, and null without words; ``key``
+    hashes id and text. Repeated rows stay, and rows without an id take part.
     """
     if not 50 <= percent <= 100:
         raise ValueError("percent must be from 50 to 100")
@@ -246,7 +247,7 @@ def near_duplicate_groups(df: DataFrame, width: int = WORDS, percent: int = PERC
 
         return work
 
-    texts = df.select("doc_id", "text", F.xxhash64("text").alias("key"))
+    texts = df.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
     rows = cut_lineage(map_texts(texts, "doc_id long, key long, n_shingles long, set long", describe))
     known = rows.where("n_shingles > 0").groupBy(F.col("set").alias("text")).agg(
         F.min("doc_id").alias("first_id"), F.min("key").alias("key"), F.count("*").alias("copies"), F.first("n_shingles").alias("size")
@@ -290,15 +291,30 @@ def near_duplicate_groups(df: DataFrame, width: int = WORDS, percent: int = PERC
     named = known.join(roots.withColumnRenamed("node", "text"), "text", "left").withColumn("root", F.coalesce("root", "text"))
     smallest = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = named.join(smallest, "root").join(linked, "text", "left").select(
-        F.col("text").alias("set"), "component_id", (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+        F.col("text").alias("set"), "component_id", F.col("root").alias("group"), (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     )
     return rows.join(named, "set", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
         F.when(F.col("n_shingles") > 0, F.col("n_links")).otherwise(F.lit(0)).alias("n_links"),
+        "group", "key",
     )
 
 
+def keep_one_of_each(df: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """One row of each group of near duplicates: the one with the smallest ``doc_id``.
+
+    Texts without words are in no group and stay; rows that repeat id and text are one.
+    """
+    groups = near_duplicate_groups(df, width, percent)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first")
+    kept = groups.where("n_shingles > 0").groupBy("group").agg(first).select("first.key")
+    kept = kept.union(groups.where("n_shingles = 0").select("key").distinct())
+    keyed = df.withColumn("__row_key", F.xxhash64("doc_id", "text"))
+    kept = kept.withColumnRenamed("key", "__row_key")
+    return keyed.join(kept, "__row_key", "left_semi").dropDuplicates(["__row_key"]).select(df.columns)
+
+
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share 85 percent of their four-word runs."""
-    return near_duplicate_groups(read_table(spark, source_dir, "documents"))
+    return near_duplicate_groups(read_table(spark, source_dir, "documents")).drop("group", "key")

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -272,18 +273,36 @@ def tokenizer_text(path: str | None = None) -> str:
         return file.read()
 
 
+def compiled(df: DataFrame, tokenizer: str, lexicon_words: int = LEXICON_WORDS) -> Broadcast:
+    """The tokenizer and a lexicon of the frequent words of ``df``, both of bounded size."""
+    words = frequent_words(df, count=lexicon_words)
+    plain = WordBpe(tokenizer)
+    known = sorted({p.encode() for w in words for p in plain.split(w) if p not in plain.special})
+    return df.sparkSession.sparkContext.broadcast((tokenizer, compile_lexicon(known, *plain.merge(known))))
+
+
+def encode_texts(df: DataFrame, tokenizer: str, lexicon_words: int = LEXICON_WORDS) -> DataFrame:
+    """The token ids of each ``text`` as a list, with ``doc_id``; null has an empty list."""
+    shared = compiled(df, tokenizer, lexicon_words)
+
+    def make():
+        encode = WordIds(WordBpe(*shared.value).encode)
+
+        def work(batch: pa.RecordBatch) -> dict:
+            ids, starts = encode(batch.column("text"))
+            return {"doc_id": batch.column("doc_id"), "n_tokens": np.diff(starts), "ids": pa.ListArray.from_arrays(starts.astype(np.int32), ids.astype(np.int32))}
+
+        return work
+
+    return map_texts(df.select("doc_id", "text"), "doc_id long, n_tokens long, ids array<int>", make)
+
+
 def encode_and_decode(df: DataFrame, tokenizer: str, lexicon_words: int = LEXICON_WORDS) -> DataFrame:
     """Encode each ``text``, decode the ids again and return both with ``doc_id``.
 
-    Null reads as the empty text, which has no ids. Repeated rows stay. The lexicon
-    and the tokenizer have a fixed size and are broadcast.
+    Null reads as the empty text, which has no ids. Repeated rows stay.
     """
-    spark = df.sparkSession
-    words = frequent_words(df, count=lexicon_words)
-    plain = WordBpe(tokenizer)
-    known = sorted({p.encode() for w in words for p in plain.split(w) if p not in plain.special})
-    compiled = compile_lexicon(known, *plain.merge(known))
-    shared = spark.sparkContext.broadcast((tokenizer, compiled))
+    shared = compiled(df, tokenizer, lexicon_words)
 
     def make():
         codec = WordBpe(*shared.value)
