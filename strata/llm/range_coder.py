@@ -18,7 +18,7 @@ BLOCK = 2048
 MAX_ID = 1 << 22
 SHARE_BITS = 12  # of the range, dealt to the orders of prediction
 COUNT_BITS = 20  # of what is left, dealt to the ids of the segment
-SLOTS = 1024  # remembered contexts of a block and order
+SLOTS = 256  # remembered contexts of a block and order
 MAGIC = 0x53544B31
 U = np.uint64
 
@@ -27,16 +27,16 @@ class Predictor:
     """Guesses of order 2 and 1 for the next symbol of every block."""
 
     def __init__(self, blocks: int):
-        self.base = np.arange(blocks) * SLOTS
+        self.base = np.arange(blocks, dtype=np.int32) * np.int32(SLOTS)
         self.after_one = np.zeros(blocks * SLOTS, np.int32)
         self.after_two = np.zeros(blocks * SLOTS, np.int32)
-        self.last = self.before = np.zeros(blocks, np.int64)
-        self.trust = [np.full(blocks, 512), np.full(blocks, 512)]
+        self.last = self.before = np.zeros(blocks, np.int32)
+        self.trust = [np.full(blocks, 512, np.int32), np.full(blocks, 512, np.int32)]
 
     def guess(self) -> None:
         """Set ``two`` and ``one``, the guesses plus 1 (0: none), and where their shares end."""
-        self.at_one = self.base + (self.last * 40503 >> 4 & SLOTS - 1)
-        self.at_two = self.base + ((self.before * 25173 + self.last * 13849) >> 3 & SLOTS - 1)
+        self.at_one = self.base + (self.last * 2053 >> 3 & SLOTS - 1)
+        self.at_two = self.base + ((self.before * 1223 + self.last * 2053) >> 4 & SLOTS - 1)
         self.two, self.one = self.after_two[self.at_two], self.after_one[self.at_one]
         self.end_two = np.where(self.two > 0, self.trust[0], 1)
         rest = (1 << SHARE_BITS) - self.end_two
@@ -72,7 +72,7 @@ def encode(ids: np.ndarray) -> bytes:
     if not n:
         return head
     blocks = -(-n // BLOCK)
-    symbols = np.zeros(blocks * BLOCK, np.int64)
+    symbols = np.zeros(blocks * BLOCK, np.int32)
     symbols[:n] = (np.cumsum(seen) - 1)[ids]
     scaled = frequencies(symbols[:n], len(alphabet))
     size, start = scaled.astype(U), (np.cumsum(scaled) - scaled).astype(U)
@@ -133,7 +133,7 @@ def decode(data: bytes) -> np.ndarray:
     code = words[next_word] << U(32) | words[next_word + 1]
     next_word += 2
     width = np.full(blocks, 2**64 - 1, U)
-    symbols = np.zeros((BLOCK, blocks), np.int64)
+    symbols = np.zeros((BLOCK, blocks), np.int32)
     predictor = Predictor(blocks)
     for symbol in symbols:
         predictor.guess()

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,12 @@ SEGMENT_IDS = 6_000_000
 SEGMENT = "part int, segment int, n_ids long, doc_ids array<bigint>, lengths array<bigint>, chunks array<binary>"
 
 
-def library_encoder(tokenizer: str):
-    """Encode words with the tokenizers library, given the tokenizer's JSON text."""
+@lru_cache(maxsize=1)
+def library_encoder(tokenizer: str) -> WordIds:
+    """Encode texts with the tokenizers library, given the tokenizer's JSON text.
+
+    A worker process keeps the encoder, and the words it knows, for its next tasks.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
@@ -42,7 +47,7 @@ def library_encoder(tokenizer: str):
         lengths = np.fromiter(map(len, rows), np.int64, len(rows))
         return np.fromiter((i for row in rows for i in row), np.uint32, int(lengths.sum())), lengths
 
-    return encode
+    return WordIds(encode)
 
 
 def write_token_files(df: DataFrame, tokenizer: str, path: str, end_id: int = END_ID) -> None:
@@ -65,7 +70,7 @@ def write_token_files(df: DataFrame, tokenizer: str, path: str, end_id: int = EN
         return pa.RecordBatch.from_pylist([row], pa.schema(kinds.items()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordIds(library_encoder(shared.value))
+        encode = library_encoder(shared.value)
         part, number, held, total = TaskContext.get().partitionId(), 0, [], 0
         for batch in batches:
             for some in slices(batch):

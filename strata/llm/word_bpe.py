@@ -14,6 +14,7 @@ import os
 import tempfile
 import unicodedata
 from collections.abc import Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -273,6 +274,13 @@ def tokenizer_text(path: str | None = None) -> str:
         return file.read()
 
 
+@lru_cache(maxsize=1)
+def worker_codec(tokenizer: str, lexicon: bytes) -> tuple[WordBpe, WordIds]:
+    """The codec of a worker process, which keeps it and the words it knows for its next tasks."""
+    codec = WordBpe(tokenizer, lexicon)
+    return codec, WordIds(codec.encode)
+
+
 def compiled(df: DataFrame, tokenizer: str, lexicon_words: int = LEXICON_WORDS) -> Broadcast:
     """The tokenizer and a lexicon of the frequent words of ``df``, both of bounded size."""
     words = frequent_words(df, count=lexicon_words)
@@ -286,7 +294,7 @@ def encode_texts(df: DataFrame, tokenizer: str, lexicon_words: int = LEXICON_WOR
     shared = compiled(df, tokenizer, lexicon_words)
 
     def make():
-        encode = WordIds(WordBpe(*shared.value).encode)
+        _, encode = worker_codec(*shared.value)
 
         def work(batch: pa.RecordBatch) -> dict:
             ids, starts = encode(batch.column("text"))
@@ -305,8 +313,7 @@ def encode_and_decode(df: DataFrame, tokenizer: str, lexicon_words: int = LEXICO
     shared = compiled(df, tokenizer, lexicon_words)
 
     def make():
-        codec = WordBpe(*shared.value)
-        encode = WordIds(codec.encode)
+        codec, encode = worker_codec(*shared.value)
 
         def digest(batch: pa.RecordBatch) -> dict:
             ids, starts = encode(batch.column("text"))
