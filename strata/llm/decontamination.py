@@ -54,14 +54,14 @@ def walk_keys(words: np.ndarray, starts: np.ndarray, walk: int, reaches: list[in
         for rk, key in keys.items():
             if step in chosen[rk]:
                 here = words[at] if here is None else here
-                key *= np.uint64(0xD1342543DE82EF95)
                 key += here
+                key *= np.uint64(0xD1342543DE82EF95)
         np.take(moves, at, out=move, mode="wrap")
         move >>= step
         move &= 1
         at += move
     for (reach, sample), key in keys.items():
-        yield reach, sample, mixed(key)
+        yield reach, sample, key
 
 
 def edit_distances(items: list[np.ndarray], texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
