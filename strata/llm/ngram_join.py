@@ -36,6 +36,7 @@ WORDS = 4
 PERCENT = 85
 CELL = 1_500_000  # hashes that a search holds at a time, about
 TEXT_WEIGHT = 400  # hashes that a text counts for besides its own
+SLICE = 1 << 20  # bytes of text that become sets at a time
 LONG_LISTS = 0.05  # the higher, the more lists are merged and the fewer are probed
 
 
@@ -231,7 +232,7 @@ def near_duplicate_groups(df: DataFrame, width: int = WORDS, percent: int = PERC
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, size=SLICE):
                 hashes, starts = shingle_sets(part.column("text"), width)
                 named = digests(hashes, starts)
                 new = np.array([not (d in seen or seen.add(d)) for d in named.tolist()], bool)
@@ -248,7 +249,7 @@ def near_duplicate_groups(df: DataFrame, width: int = WORDS, percent: int = PERC
         return work
 
     texts = df.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
-    rows = cut_lineage(map_texts(texts, "doc_id long, key long, n_shingles long, set long", describe))
+    rows = cut_lineage(map_texts(texts, "doc_id long, key long, n_shingles long, set long", describe, SLICE))
     known = rows.where("n_shingles > 0").groupBy(F.col("set").alias("text")).agg(
         F.min("doc_id").alias("first_id"), F.min("key").alias("key"), F.count("*").alias("copies"), F.first("n_shingles").alias("size")
     )
@@ -281,7 +282,7 @@ def near_duplicate_groups(df: DataFrame, width: int = WORDS, percent: int = PERC
         F.when(F.col("block") == F.col("other"), 2).otherwise((F.col("block") > F.col("other")).cast("int")).cast("long").alias("side"),
     )
     wanted = texts.select("key", "text").join(members.select("key").distinct(), "key", "left_semi")
-    full = map_texts(wanted.select("text"), "text long, hashes binary", sets).dropDuplicates(["text"])
+    full = map_texts(wanted.select("text"), "text long, hashes binary", sets, SLICE).dropDuplicates(["text"])
     found = full.join(dealt, "text").groupBy("cell").applyInArrow(
         lambda table: search_cell(table, percent), "text long, near long, linked long"
     )
