@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
-from itertools import combinations
 from math import ceil, exp, floor, log2, sqrt
 
 import numpy as np
@@ -104,8 +103,9 @@ def part_keys(hashes: np.ndarray, starts: np.ndarray, percent: int = PERCENT) ->
     """A key for each part of each set, and the number of its set.
 
     Linked sets that aren't equal share at least one key. Should all parts that two sets
-    have in common be empty, both lack more parts than there are spare ones; for such
-    sets the combinations of empty parts are keys as well.
+    have in common be empty, they are more than the spare ones. Then the first empty parts
+    of both, all but as many as there are spare less one, have two in common; so for sets
+    with that many empty parts each two of those are a key as well.
     """
     classes = np.array(size_classes(percent))
     sizes = np.diff(starts)
@@ -127,13 +127,11 @@ def part_keys(hashes: np.ndarray, starts: np.ndarray, percent: int = PERCENT) ->
         sets.append(owner)
         missing = parts - np.bincount(owner, minlength=len(sizes))
         for text in np.flatnonzero((parts > 0) & (missing > classes[scheme, 3])):
-            empty = np.setdiff1d(np.arange(parts[text]), part[owner == text])
-            some = np.array(list(combinations(empty.tolist(), int(classes[scheme[text], 3]) + 1)), np.uint64)
-            together = mixed(np.full(len(some), scheme[text] + 1, np.uint64))
-            for column in some.T:
-                together = mixed(together + column)
-            keys.append(together)
-            sets.append(np.full(len(some), text))
+            spare = int(classes[scheme[text], 3])
+            empty = np.setdiff1d(np.arange(parts[text]), part[owner == text])[: missing[text] - spare + 1]
+            one, two = (empty[i].astype(np.uint64) for i in np.triu_indices(len(empty), 1))
+            keys.append(mixed(mixed(one << np.uint64(32) | two) + np.uint64(scheme[text] + 1)))
+            sets.append(np.full(len(one), text))
     if not keys:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     return np.concatenate(keys), np.concatenate(sets)
