@@ -18,6 +18,9 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+DECIMAL = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def parse_int(c: str | Column) -> Column:
     """Text as a base-10 INT; outer white space ignored; NULL unless a whole
     number within INT range (so '19??', '4.7', '12,500,000' give NULL)."""
@@ -25,8 +28,11 @@ def parse_int(c: str | Column) -> Column:
 
 
 def parse_double(c: str | Column) -> Column:
-    """Text as a DOUBLE, NULL when it is not a number."""
-    return _col(c).try_cast("double")
+    """Decimal text as a DOUBLE; outer white space ignored; NULL for anything else,
+    such as 'NaN', 'Infinity', '4.5f', '0x1p3' or a number beyond the range."""
+    c = _col(c)
+    number = F.when(c.rlike(DECIMAL), c.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def int_or_sentinel(c: str | Column, sentinel: str = "NA", value: int = 0) -> Column:

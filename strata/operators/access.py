@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.graph import reachable
-from strata.session import broadcast_if_small, cut_lineage
+from strata.session import cut_lineage
 
 OBJECT_TYPES = ["TABLE", "VIEW", "FUNCTION"]
 OBJECT_PRIVILEGES = ["SELECT", "MODIFY", "EXECUTE"]
@@ -320,7 +320,7 @@ def path_prefixes(files: DataFrame, path: str = "path", keep_unmatched: bool = F
 
 def file_locations(lake_files: DataFrame, storage_locations: DataFrame) -> DataFrame:
     """``(path, location_id)`` for every location covering every listed file."""
-    locs = broadcast_if_small(location_keys(storage_locations))
+    locs = location_keys(storage_locations)
     return (
         path_prefixes(lake_files.select("path"))
         .join(locs, "url_key")
@@ -333,7 +333,7 @@ def files_outside_locations(
     lake_files: DataFrame, storage_locations: DataFrame
 ) -> DataFrame:
     """Distinct file rows that no storage location covers."""
-    locs = broadcast_if_small(location_keys(storage_locations).select("url_key").distinct())
+    locs = location_keys(storage_locations).select("url_key").distinct()
     files = lake_files.select("path", "size_bytes", "modified_at")
     covered = path_prefixes(files, keep_unmatched=True).join(
         locs.withColumn("hit", F.lit(1)), "url_key", "left"
@@ -359,7 +359,7 @@ def file_access_audit(
 ) -> DataFrame:
     """``(path, principal, privilege)``: READ / WRITE FILES in force on some
     location covering the path. Groups are listed as granted, not expanded."""
-    grants = broadcast_if_small(_location_grants(grant_log, storage_locations))
+    grants = _location_grants(grant_log, storage_locations)
     return (
         path_prefixes(lake_files.select("path"))
         .join(grants, "url_key")
@@ -386,7 +386,7 @@ def principal_file_access(
     grants = _location_grants(grant_log, storage_locations).join(
         ids, F.col("principal") == F.col("identity"), "left_semi"
     )
-    grants = broadcast_if_small(grants.select("url_key", "privilege").distinct())
+    grants = grants.select("url_key", "privilege").distinct()
     return (
         path_prefixes(lake_files.select("path"))
         .join(grants, "url_key")

@@ -12,6 +12,7 @@ a round found anything.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -19,12 +20,15 @@ from pyspark.sql import functions as F
 from strata.session import cut_lineage
 
 
+# Rounds whose pairs are kept apart before they are merged, so that plans stay short.
+MERGE_ROUNDS = 16
+
+
 def reachable(
     edges: DataFrame,
     src: str,
     dst: str,
     start: DataFrame | None = None,
-    max_rounds: int = 10_000,
 ) -> DataFrame:
     """All pairs ``(src, dst, depth)`` joined by a chain of one or more edges.
 
@@ -43,9 +47,11 @@ def reachable(
     frontier, size = _materialize(first.withColumn("depth", F.lit(1)))
     found = [frontier]
     step = e.withColumnRenamed("a", "via").withColumnRenamed("b", "nb")
-    for depth in range(2, max_rounds + 1):
+    for depth in count(2):
         if size == 0:
             break
+        if len(found) == MERGE_ROUNDS:
+            found = [cut_lineage(reduce(DataFrame.unionByName, found))]
         seen = reduce(DataFrame.unionByName, [f.select("a", "b") for f in found])
         nxt = (
             frontier.join(step, frontier["b"] == step["via"])

@@ -15,10 +15,12 @@ from strata.functions.text import mask_keep_last, redact
 
 ROW_FILTER_DEVICE_LIMIT = 30
 
+UTC_DAY_SQL = "timestamp_micros(unix_micros({0}) - pmod(unix_micros({0}), 86400000000))"
+
 
 def day_of(c: str = "time"):
-    """Timestamp truncated to midnight in the session time zone (UTC)."""
-    return F.date_trunc("day", F.col(c))
+    """Timestamp truncated to midnight UTC, whatever the session time zone."""
+    return F.expr(UTC_DAY_SQL.format(c))
 
 
 def daily_mean(readings: DataFrame) -> DataFrame:

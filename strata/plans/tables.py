@@ -8,6 +8,8 @@ write because an overwrite clears them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,17 +87,27 @@ def describe_detail(spark: SparkSession, table: str) -> dict[str, str]:
     return {r["col_name"]: r["data_type"] for r in rows if r["col_name"]}
 
 
+def table_location(spark: SparkSession, table: str) -> str | None:
+    return describe_detail(spark, table).get("Location")
+
+
 def clone_table(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Copy ``source`` into ``target``: same columns, rows, partitioning,
-    comment and properties; the copy shares no files with the source."""
+    comment and properties; the copy shares no files with the source.
+
+    The copy is made under another name first, so a failure leaves the old target."""
+    if spark.catalog.tableExists(target) and table_location(spark, source) == table_location(spark, target):
+        raise ValueError(f"{target} is the table to copy")
     comment = table_comment(spark, source)
     props = table_properties(spark, source)
     parts = partition_columns(spark, source)
     src = spark.table(source)
     # Partition columns move to the end of a stored schema; keep the source order.
+    copy = f"{target}_copy_{uuid.uuid4().hex[:8]}"
+    replace_table(src, copy, comment, props, parts or None)
     spark.sql(f"DROP TABLE IF EXISTS {target}")
-    out = replace_table(src, target, comment, props, parts or None)
-    return out.select(*src.columns)
+    spark.sql(f"ALTER TABLE {copy} RENAME TO {target}")
+    return spark.table(target).select(*src.columns)
 
 
 def register_external(df: DataFrame, folder: str, table: str, fmt: str = "parquet") -> DataFrame:
@@ -110,7 +122,8 @@ def register_external(df: DataFrame, folder: str, table: str, fmt: str = "parque
 
 def migrate_in_place(spark: SparkSession, source_schema: str, target_schema: str) -> DataFrame:
     """Expose each external table of ``source_schema`` under the same name in
-    ``target_schema`` over the same files; refuse managed tables.
+    ``target_schema`` over the same files, with its columns and options; refuse managed
+    tables, and names that a managed table or a view has in the target.
 
     Returns ``(source_table, table_type, outcome, target_rows)``; the row count
     is a Spark job over the exposed table."""
@@ -125,10 +138,12 @@ def migrate_in_place(spark: SparkSession, source_schema: str, target_schema: str
             results.append((t.name, "MANAGED", "REFUSED", None))
             continue
         target = f"{target_schema}.{t.name}"
-        spark.sql(f"DROP TABLE IF EXISTS {target}")
-        spark.catalog.createTable(
-            target, path=detail["Location"], source=detail.get("Provider", "parquet")
-        )
+        if spark.catalog.tableExists(target):
+            if (describe_detail(spark, target).get("Type") or "").upper() != "EXTERNAL":
+                results.append((t.name, "EXTERNAL", "REFUSED", None))
+                continue
+            spark.sql(f"DROP TABLE {target}")
+        spark.sql(f"CREATE TABLE {target} LIKE {name} LOCATION '{detail['Location']}'")
         if partition_columns(spark, target):
             spark.catalog.recoverPartitions(target)
         results.append((t.name, "EXTERNAL", "REGISTERED", spark.table(target).count()))

@@ -1,4 +1,4 @@
-"""Session helpers: table loading, shared work folders and size-checked broadcasts.
+"""Session helpers: table loading and shared work folders.
 
 Jobs that must write intermediate files (checkpoints, landing folders, external
 tables) put them under the shared folder the cluster names in
@@ -11,11 +11,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Sides of a join that may be broadcast when a count proves them this small.
-BROADCAST_MAX_ROWS = 500_000
-
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<source_dir>/<name>.parquet``."""
@@ -54,18 +49,6 @@ def fresh_schema(spark: SparkSession, prefix: str) -> str:
     return name
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when a row count proves it small.
-
-    Larger inputs are returned unchanged, so the join falls back to a shuffle
-    join (which adaptive execution may still turn into a broadcast from runtime
-    statistics, or split when a key is skewed).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to the shared checkpoint folder and cut its lineage.
 

@@ -8,6 +8,7 @@ fields holding commas, quotes or line breaks survive a write and a re-read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {
@@ -15,12 +16,23 @@ CSV_OPTIONS = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    # Quoted fields may hold line breaks; such files are read whole per task.
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Stands for quoted empty text while a file is read, which would else come back as NULL.
+EMPTY = "\x02empty\x03"
+# Quoted fields may hold line breaks; such files are read whole per task.
+CSV_READ_OPTIONS = CSV_OPTIONS | {"multiLine": "true", "emptyValue": EMPTY}
+MAX_ROWS_PER_FILE = 500_000
+
+
+def restore_empty_text(df: DataFrame) -> DataFrame:
+    """Turn the mark for quoted empty text back into empty text."""
+    return df.select(
+        *(F.when(F.col(f"`{c}`") == EMPTY, "").otherwise(F.col(f"`{c}`")).alias(c) if t == "string" else F.col(f"`{c}`") for c, t in df.dtypes)
+    )
+
 
 def text_schema(columns: list[str]) -> T.StructType:
     """A schema of nullable STRING columns with the given names, in order."""
@@ -28,19 +40,25 @@ def text_schema(columns: list[str]) -> T.StructType:
 
 
 def read_header_csv(
-    spark: SparkSession, path: str, schema: T.StructType | None = None
+    spark: SparkSession, path: str, schema: T.StructType | None = None, line_breaks: bool = True
 ) -> DataFrame:
-    """Read header CSV as text; with ``schema`` the names and order are fixed."""
-    reader = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false")
+    """Read header CSV as text; with ``schema`` the names and order are fixed.
+
+    Quoted empty text stays empty; a field without anything is NULL. Files without line
+    breaks inside fields are read by many tasks each with ``line_breaks=False``.
+    """
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "false").option("multiLine", line_breaks)
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "true")
-    return reader.csv(path)
+    return restore_empty_text(reader.csv(path))
 
 
 def write_header_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as header CSV, replacing the folder's contents by default."""
-    opts = {k: v for k, v in CSV_OPTIONS.items() if k != "multiLine"}
-    df.write.mode(mode).options(**opts).csv(path)
+    """Write ``df`` as header CSV, replacing the folder's contents by default.
+
+    Files hold a bounded number of rows, since a file with line breaks is read by one task.
+    """
+    df.write.mode(mode).options(**CSV_OPTIONS).option("maxRecordsPerFile", MAX_ROWS_PER_FILE).csv(path)
 
 
 def normalize_headers(df: DataFrame, old: str = " ", new: str = "_") -> DataFrame:

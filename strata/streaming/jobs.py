@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.functions.text import parse_double
 from strata.operators.protection import day_of
-from strata.sources.files import CSV_OPTIONS
-from strata.sources.payloads import RAW_PAYLOAD_SCHEMA, classify_payloads, good_rows, quarantined
+from strata.sources.files import CSV_READ_OPTIONS, restore_empty_text
+from strata.sources.payloads import RAW_PAYLOAD_SCHEMA, REPO_SCHEMA, classify_payloads, good_rows, quarantined
 
 # Timestamps in landed JSON carry microseconds and a UTC offset.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -33,12 +34,11 @@ def read_landing(
     spark: SparkSession, landing: str, fmt: str, schema: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """A stream over the files landing in ``landing`` with a declared schema."""
-    opts = dict(CSV_OPTIONS) if fmt == "csv" else dict(JSON_OPTIONS)
-    if fmt == "csv":
-        opts.pop("multiLine")
+    opts = dict(CSV_READ_OPTIONS) if fmt == "csv" else dict(JSON_OPTIONS)
     if max_files_per_trigger:
         opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
-    return spark.readStream.format(fmt).schema(schema).options(**opts).load(landing)
+    stream = spark.readStream.format(fmt).schema(schema).options(**opts).load(landing)
+    return restore_empty_text(stream) if fmt == "csv" else stream
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -194,9 +194,8 @@ ACTIVITY_TEXT_COLUMNS = [
 
 
 def points_value(c: str = "Points_Accumulated"):
-    """Points text as a number; NULL, empty, non-numeric and 'NaN' text skipped."""
-    v = F.col(c).try_cast("double")
-    return F.when(~F.isnan(v), v)
+    """Points text as a number; NULL, empty and non-numeric text skipped."""
+    return parse_double(c)
 
 
 def stream_activity_totals(
@@ -227,6 +226,8 @@ def stream_payloads(spark: SparkSession, landing: str, sink: str, checkpoint: st
 
     stream = read_landing(spark, landing, "json", RAW_PAYLOAD_SCHEMA)
     _run(stream.writeStream.foreachBatch(write), checkpoint)
-    repos_df = spark.read.parquet(repos).drop("batch_id")
-    bad_df = spark.read.parquet(bad).drop("batch_id")
-    return repos_df, bad_df
+    # Declared schemas also read a sink that no batch has filled.
+    return (
+        spark.read.schema(f"fetch_id BIGINT, {REPO_SCHEMA.toDDL()}").parquet(repos),
+        spark.read.schema("fetch_id BIGINT, http_status INT, reason STRING").parquet(bad),
+    )
