@@ -20,6 +20,8 @@ to size-checked broadcasts of the small side.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -100,18 +102,9 @@ def normalized_privilege(c: str = "privilege"):
     return F.upper(F.trim(F.col(c)))
 
 
-def grants_in_force(grant_log: DataFrame) -> DataFrame:
-    """Reduce the log to ``(principal, object_id, privilege, grant_seq)`` in force.
-
-    A triple is in force when, among its GRANT / REVOKE entries and every
-    REPLACE entry on the same object, the latest (highest ``seq``) is a GRANT.
-    Privileges compare trimmed and upper-cased. One aggregation per triple and
-    one per replaced object; both keep fixed-width buffers (``max`` and
-    ``max_by`` of a boolean), so they run as hash aggregates with map-side
-    partial aggregation.
-    """
-    log = grant_log.select("seq", "action", "object_id", "principal", "privilege")
-    latest = (
+def _latest_entries(log: DataFrame) -> DataFrame:
+    """The last GRANT or REVOKE of each triple: its ``last_seq`` and whether it is a grant."""
+    return (
         log.where(
             F.col("action").isin("GRANT", "REVOKE")
             & F.col("principal").isNotNull()
@@ -124,6 +117,43 @@ def grants_in_force(grant_log: DataFrame) -> DataFrame:
             F.max_by(F.col("action") == "GRANT", "seq").alias("last_is_grant"),
         )
     )
+
+
+def grants_as_of(grant_log: DataFrame, as_of: datetime) -> DataFrame:
+    """The grants in force at a past time, by the entries logged until then, with
+    ``granted_at``. ``as_of`` must have a time zone."""
+    until = grant_log.where(F.unix_micros("logged_at") <= int(as_of.timestamp() * 1_000_000))
+    times = until.groupBy(F.col("seq").alias("grant_seq")).agg(F.max("logged_at").alias("granted_at"))
+    return grants_in_force(until).join(times, "grant_seq").select(
+        "principal", "object_id", "privilege", "grant_seq", "granted_at"
+    )
+
+
+def lost_by_replacement(grant_log: DataFrame) -> DataFrame:
+    """Grants that ended when their object was replaced and weren't issued again:
+    the grant, and the first replacement after it."""
+    grants = _latest_entries(grant_log).where("last_is_grant")
+    replaced = grant_log.where("action = 'REPLACE'").select(
+        "object_id", F.col("seq").alias("replace_seq"), F.col("logged_at").alias("lost_at")
+    )
+    later = grants.join(replaced, "object_id").where("replace_seq > last_seq")
+    return later.groupBy("principal", "object_id", "privilege", F.col("last_seq").alias("grant_seq")).agg(
+        F.min("replace_seq").alias("replace_seq"), F.min_by("lost_at", "replace_seq").alias("lost_at")
+    )
+
+
+def grants_in_force(grant_log: DataFrame) -> DataFrame:
+    """Reduce the log to ``(principal, object_id, privilege, grant_seq)`` in force.
+
+    A triple is in force when, among its GRANT / REVOKE entries and every
+    REPLACE entry on the same object, the latest (highest ``seq``) is a GRANT.
+    Privileges compare trimmed and upper-cased. One aggregation per triple and
+    one per replaced object; both keep fixed-width buffers (``max`` and
+    ``max_by`` of a boolean), so they run as hash aggregates with map-side
+    partial aggregation.
+    """
+    log = grant_log.select("seq", "action", "object_id", "principal", "privilege")
+    latest = _latest_entries(log)
     replaced = (
         log.where(F.col("action") == "REPLACE")
         .groupBy("object_id")

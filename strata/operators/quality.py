@@ -89,3 +89,22 @@ def table_contract(
             checks.append((f"num_{c}", str(v), ""))
     rows = [(n, e, a, e == a) for n, e, a in checks]
     return spark.createDataFrame(rows, "check_name string, expected string, actual string, ok boolean")
+
+
+def enforce_expectations(
+    df: DataFrame, rules: dict[str, tuple[str, str | Column]]
+) -> tuple[DataFrame, DataFrame]:
+    """Rows that break no 'drop' rule, and a report of passed and dropped rows per rule.
+
+    ``rules`` gives each name an action, 'drop' or 'fail', and a predicate; false and
+    NULL break it. A broken 'fail' rule raises an error, before anything is written."""
+    holds = {name: F.coalesce(_predicate(p), F.lit(False)) for name, (_, p) in rules.items()}
+    counts = df.agg(F.count(F.lit(1)).alias("all"), *(F.count_if(h).alias(n) for n, h in holds.items())).first()
+    broken = [n for n, (action, _) in rules.items() if action == "fail" and counts[n] < counts["all"]]
+    if broken:
+        raise ValueError(f"rows break {', '.join(broken)}")
+    kept = df
+    for name, (action, _) in rules.items():
+        kept = kept.where(holds[name]) if action == "drop" else kept
+    report = [(n, action, counts[n], counts["all"] - counts[n]) for n, (action, _) in rules.items()]
+    return kept, df.sparkSession.createDataFrame(report, "expectation string, action string, passed bigint, dropped bigint")

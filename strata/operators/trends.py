@@ -116,3 +116,30 @@ def distinct_member_counts(history: DataFrame, activity: DataFrame) -> DataFrame
         F.count_if(F.col("kind") == "E").cast("bigint").alias("enrolled_members"),
         F.count_if(F.col("kind") == "C").cast("bigint").alias("cancelled_members"),
     )
+
+
+def _calendar_number(c: str, last: int):
+    """Digits, with spaces around them allowed, as an INT from 1 to ``last``; else NULL."""
+    number = F.when(F.trim(F.col(c)).rlike("^[0-9]+$"), F.trim(F.col(c)).try_cast("int"))
+    return F.when(number.between(1, last), number)
+
+
+def monthly_changes(history: DataFrame, activity: DataFrame) -> DataFrame:
+    """Rows of member activity per calendar month, and their percentage change against
+    the month before and the same month one year before. NULL where that month has none.
+
+    Both sides are counted per member before the join, so heavy members stay small."""
+    dated = activity.select(KEY, _calendar_number("Year", 9999).alias("Year"), _calendar_number("Month", 12).alias("Month"))
+    members = history.groupBy(KEY).agg(F.count(F.lit(1)).alias("copies"))
+    rows = _activity_counts(dated.where("Year IS NOT NULL AND Month IS NOT NULL"), "Year", "Month").join(members, KEY)
+    months = rows.groupBy("Year", "Month").agg(F.sum(F.col("n") * F.col("copies")).alias("x"))
+    months = months.withColumn("at", F.col("Year") * 12 + F.col("Month"))
+    # Each month is told to the ones it is compared with, so that gaps are never bridged.
+    told = months
+    for gap in (1, 12):
+        told = told.join(months.select((F.col("at") + gap).alias("at"), F.col("x").alias(f"p{gap}")), "at", "left")
+    change = lambda p: (F.col("x") - F.col(p)) / F.col(p) * 100
+    return told.select(
+        "Year", "Month", F.col("x").alias("Activity_Rows"),
+        change("p1").alias("Monthly_Percentage_Change"), change("p12").alias("Yearly_Percentage_Change"),
+    )

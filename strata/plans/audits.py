@@ -4,6 +4,8 @@ listing tables in ``source_dir``. The logic lives in
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.functions.text import sanitize_identifier
@@ -45,6 +47,18 @@ def view_dependency_closure(spark: SparkSession, source_dir: str) -> DataFrame:
     return access.view_dependency_closure(v)
 
 
+def grants_history_as_of(
+    spark: SparkSession, source_dir: str, as_of: datetime = datetime(2020, 4, 1, tzinfo=timezone.utc)
+) -> DataFrame:
+    """Past access: the grants in force at ``as_of``."""
+    return access.grants_as_of(read_table(spark, source_dir, "grant_log"), as_of)
+
+
+def view_replacement_regrants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Grants to issue again, since a view lost them when it was replaced."""
+    return access.lost_by_replacement(read_table(spark, source_dir, "grant_log"))
+
+
 def dangling_grants(spark: SparkSession, source_dir: str) -> DataFrame:
     return access.dangling_grants(
         *_t(spark, source_dir, "grant_log", "securables", "storage_locations", "memberships")

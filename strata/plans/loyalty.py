@@ -73,6 +73,13 @@ def loyalty_distinct_member_counts(spark: SparkSession, source_dir: str) -> Data
     return trends.distinct_member_counts(*_tables(spark, source_dir))
 
 
+def loyalty_monthly_yoy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Change of member activity against the month and the year before, stored by month."""
+    changes = trends.monthly_changes(*_tables(spark, source_dir))
+    table = replace_table(changes, f"{fresh_schema(spark, 'loyalty')}.monthly_activity", "Monthly activity and its change", partition_by=["Month"])
+    return table.select(changes.columns)
+
+
 def partitioned_member_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     schema = fresh_schema(spark, "loyalty")
     return store_member_activity(*_tables(spark, source_dir), f"{schema}.member_activity")

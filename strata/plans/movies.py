@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.text import default_if_null, flag, int_or_sentinel, parse_double, parse_int
-from strata.operators.quality import expectation_report, observe_expectations, observed_report
+from strata.operators.quality import enforce_expectations, expectation_report, observe_expectations, observed_report
 from strata.plans.tables import replace_table
-from strata.session import read_table
+from strata.session import fresh_schema, read_table
 from strata.sources.files import read_header_csv, text_schema
 
 # The 25 raw columns of the movie CSV, in file order.
@@ -144,9 +144,30 @@ def silver_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean_movies(read_table(spark, source_dir, "movies_raw"))
 
 
+ENFORCED = {
+    "valid_mpaa_rating": ("drop", EXPECTATIONS["valid_mpaa_rating"]),
+    "known_year": ("drop", "year IS NOT NULL"),
+    "known_idx": ("fail", "idx IS NOT NULL"),
+}
+
+
+def store_enforced_silver(silver: DataFrame, table: str) -> DataFrame:
+    """Store the silver rows that keep all expectations; returns the report per expectation.
+
+    When one that must not be broken is, nothing is written and an earlier table stays."""
+    kept, report = enforce_expectations(silver, ENFORCED)
+    replace_table(kept, table, "Typed movies that keep all expectations", {"quality": "silver"})
+    return report
+
+
 # -- entry points -----------------------------------------------------------
 
 
+def expectation_drop_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store silver without bad rows and report how many each expectation dropped."""
+    return store_enforced_silver(silver_from_tables(spark, source_dir), f"{fresh_schema(spark, 'movies')}.movies_silver")
+
+
 def avg_budget_by_year_of(spark: SparkSession, source_dir: str) -> DataFrame:
     return avg_budget_by_year(silver_from_tables(spark, source_dir))
 
