@@ -5,7 +5,7 @@ it can be checked and decoded by itself, and all blocks of a segment advance
 together, one id at a time. In a block, three orders of prediction share the coding
 range: the id that last followed the same two ids, the id that last followed the
 same id, and the frequencies of the whole segment. How much of the range each of the
-first two gets adapts to how often it was right.
+first two gets adapts to how often that guess was right.
 """
 
 from __future__ import annotations
@@ -19,36 +19,55 @@ MAX_ID = 1 << 22
 SHARE_BITS = 12  # of the range, dealt to the orders of prediction
 COUNT_BITS = 20  # of what is left, dealt to the ids of the segment
 SLOTS = 256  # remembered contexts of a block and order
+STREAK_BITS = 3
+STREAK = (1 << STREAK_BITS) - 1
+# Of the range, for a guess that was right so many times in a row, less 1; without a guess, next to nothing.
+SHARES = np.array([1, *((1 << SHARE_BITS) * (k + 0.3) / (k + 1.5) for k in range(STREAK))], np.int32)
 MAGIC = 0x53544B31
 U = np.uint64
 
 
 class Predictor:
-    """Guesses of order 2 and 1 for the next symbol of every block."""
+    """Guesses of order 2 and 1 for the next symbol of every block.
+
+    A slot holds the symbol, plus 1, that last followed a context, and in its low bits how
+    often in a row the guess was right. The more often, the larger its share.
+    """
 
     def __init__(self, blocks: int):
-        self.base = np.arange(blocks, dtype=np.int32) * np.int32(SLOTS)
+        self.lane = np.arange(blocks)
+        self.base = self.lane * SLOTS
         self.after_one = np.zeros(blocks * SLOTS, np.int32)
         self.after_two = np.zeros(blocks * SLOTS, np.int32)
         self.last = self.before = np.zeros(blocks, np.int32)
-        self.trust = [np.full(blocks, 512, np.int32), np.full(blocks, 512, np.int32)]
+        self.bounds = np.zeros((4, blocks), U)
+        self.bounds[3] = 1 << SHARE_BITS
 
     def guess(self) -> None:
-        """Set ``two`` and ``one``, the guesses plus 1 (0: none), and where their shares end."""
-        self.at_one = self.base + (self.last * 2053 >> 3 & SLOTS - 1)
-        self.at_two = self.base + ((self.before * 1223 + self.last * 2053) >> 4 & SLOTS - 1)
-        self.two, self.one = self.after_two[self.at_two], self.after_one[self.at_one]
-        self.end_two = np.where(self.two > 0, self.trust[0], 1)
-        rest = (1 << SHARE_BITS) - self.end_two
-        self.end_one = self.end_two + np.where(self.one > 0, 1 + ((rest - 2) * self.trust[1] >> SHARE_BITS), 1)
-
-    def learn(self, symbol: np.ndarray, hit_two: np.ndarray, hit_one: np.ndarray) -> None:
-        """Take the true symbols, and adapt the trust in both orders where they had a guess."""
-        top = (1 << SHARE_BITS) - 64
-        for k, (hit, tried) in enumerate(((hit_two, self.two > 0), (hit_one, (self.one > 0) & ~hit_two))):
-            self.trust[k] += tried * ((hit * top - self.trust[k] >> 4) + 2)
-        self.after_two[self.at_two] = self.after_one[self.at_one] = symbol + 1
-        self.before, self.last = self.last, symbol
+        """Set ``two`` and ``one``, the guesses plus 1 (0: none), and the ``bounds`` of the three orders' shares."""
+        self.at_one = (self.last >> 3 & SLOTS - 1) + self.base
+        self.at_two = (self.last + self.before >> 4 & SLOTS - 1) + self.base
+        self.slot_two, self.slot_one = self.after_two[self.at_two], self.after_one[self.at_one]
+        self.two, self.one = self.slot_two >> STREAK_BITS, self.slot_one >> STREAK_BITS
+        end_two = SHARES[self.slot_two & STREAK]
+        share = SHARES[self.slot_one & STREAK]
+        share *= (1 << SHARE_BITS) - end_two
+        share >>= SHARE_BITS
+        self.bounds[1] = end_two
+        self.bounds[2] = end_two + share
+
+    def pick(self, rows: np.ndarray, order: np.ndarray) -> np.ndarray:
+        """For each block, the entry of ``rows`` for the order that codes its symbol."""
+        return rows.ravel()[order * len(self.lane) + self.lane]
+
+    def learn(self, symbol: np.ndarray) -> None:
+        """Take the true symbols."""
+        fresh = (symbol + 1 << STREAK_BITS) + 1
+        for table, at, slot, guess in ((self.after_two, self.at_two, self.slot_two, self.two), (self.after_one, self.at_one, self.slot_one, self.one)):
+            right = guess == symbol + 1
+            table[at] = fresh + right * np.minimum(slot & STREAK, STREAK - 1)
+        self.before = self.last >> 1
+        self.last = symbol * 2053
 
 
 def frequencies(symbols: np.ndarray, kinds: int) -> np.ndarray:
@@ -59,6 +78,16 @@ def frequencies(symbols: np.ndarray, kinds: int) -> np.ndarray:
     return scaled
 
 
+def intervals(scaled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Size and start of each symbol's interval; a last entry, the whole range, serves symbols that were guessed."""
+    return np.append(scaled, 1 << COUNT_BITS).astype(U), np.append(np.cumsum(scaled) - scaled, 0).astype(U)
+
+
+def checksums(ids: np.ndarray) -> list[int]:
+    """The checksum of each block, the filling of the last one included."""
+    return [zlib.crc32(ids[k : k + BLOCK].astype("<u4")) for k in range(0, len(ids), BLOCK)]
+
+
 def encode(ids: np.ndarray) -> bytes:
     """Encode ids below ``MAX_ID``. An empty array gives a segment without blocks."""
     n = len(ids)
@@ -75,42 +104,45 @@ def encode(ids: np.ndarray) -> bytes:
     symbols = np.zeros(blocks * BLOCK, np.int32)
     symbols[:n] = (np.cumsum(seen) - 1)[ids]
     scaled = frequencies(symbols[:n], len(alphabet))
-    size, start = scaled.astype(U), (np.cumsum(scaled) - scaled).astype(U)
-    checks = np.array([zlib.crc32(ids[k : k + BLOCK].astype("<u4")) for k in range(0, n, BLOCK)], "<u4")
+    size, start = intervals(scaled)
+    checks = np.array(checksums(alphabet[symbols]), "<u4")
 
     low, width = np.zeros(blocks, U), np.full(blocks, 2**64 - 1, U)
-    out, used, row = np.zeros((blocks, BLOCK + 3), U), np.ones(blocks, np.int64), np.arange(blocks)
+    out = np.zeros((BLOCK + 3, blocks), U)
+    flat, at = out.ravel(), np.arange(blocks) + blocks
     predictor = Predictor(blocks)
     for symbol in np.ascontiguousarray(symbols.reshape(blocks, BLOCK).T):
         predictor.guess()
-        hit_two = predictor.two == symbol + 1
-        hit_one = (predictor.one == symbol + 1) & ~hit_two
-        plain = ~(hit_two | hit_one)
-        first = np.where(hit_two, 0, np.where(hit_one, predictor.end_two, predictor.end_one))
-        end = np.where(hit_two, predictor.end_two, np.where(hit_one, predictor.end_one, 1 << SHARE_BITS))
+        not_two = predictor.two != symbol + 1
+        plain = not_two & (predictor.one != symbol + 1)
+        order = not_two.astype(np.int64) + plain
+        first = predictor.pick(predictor.bounds, order)
+        inner = len(alphabet) + plain * (symbol - len(alphabet))
         width >>= U(SHARE_BITS)
-        add = width * first.astype(U)
-        width *= (end - first).astype(U)
-        part = width[plain] >> U(COUNT_BITS)
-        add[plain] += part * start[symbol[plain]]
-        width[plain] = part * size[symbol[plain]]
+        add = width * first
+        width *= predictor.pick(predictor.bounds, order + 1) - first
+        width >>= U(COUNT_BITS)
+        add += width * start[inner]
+        width *= size[inner]
         low += add
-        carried = low < add
-        out[row[carried], used[carried] - 1] += U(1)
-        full = np.flatnonzero(width < 2**32)
-        out[full, used[full]] = low[full] >> U(32)
-        used[full] += 1
-        low[full] <<= U(32)
+        carried = np.flatnonzero(low < add)
+        flat[at[carried] - blocks] += U(1)
+        full = np.flatnonzero(width < U(2**32))
+        ready, place = low[full], at[full]
+        flat[place] = ready >> U(32)
+        at[full] = place + blocks
+        low[full] = ready << U(32)
         width[full] <<= U(32)
-        predictor.learn(symbol, hit_two, hit_one)
+        predictor.learn(symbol)
     for shift in (32, 0):
-        out[row, used] = low >> U(shift) & U(2**32 - 1)
-        used += 1
-    for k in range(out.shape[1] - 1, 0, -1):
-        out[:, k - 1] += out[:, k] >> U(32)
-    words = out[:, 1:].astype("<u4")[np.arange(BLOCK + 2) < used[:, None] - 1]
+        flat[at] = low >> U(shift) & U(2**32 - 1)
+        at += blocks
+    for k in range(len(out) - 1, 0, -1):
+        out[k - 1] += out[k] >> U(32)
+    used = at // blocks - 1
+    words = out[1:].astype("<u4").T[np.arange(BLOCK + 2) < used[:, None]]
     table = zlib.compress(np.concatenate([np.diff(alphabet, prepend=0), scaled]).astype("<u4").tobytes(), 1)
-    return b"".join([head, np.array([len(table)], "<u4").tobytes(), table, checks.tobytes(), (used - 1).astype("<u4").tobytes(), words.tobytes()])
+    return b"".join([head, np.array([len(table)], "<u4").tobytes(), table, checks.tobytes(), used.astype("<u4").tobytes(), words.tobytes()])
 
 
 def decode(data: bytes) -> np.ndarray:
@@ -123,7 +155,7 @@ def decode(data: bytes) -> np.ndarray:
     blocks, at = -(-n // BLOCK), 16 + int(np.frombuffer(data, "<u4", 1, 12)[0])
     table = np.frombuffer(zlib.decompress(data[16:at]), "<u4").astype(np.int64)
     alphabet, scaled = np.cumsum(table[:kinds]).astype(np.uint32), table[kinds:]
-    size, start = scaled.astype(U), (np.cumsum(scaled) - scaled).astype(U)
+    size, start = intervals(scaled)
     owner = np.repeat(np.arange(kinds, dtype=np.int32), scaled)
     checks = np.frombuffer(data, "<u4", blocks, at)
     used = np.frombuffer(data, "<u4", blocks, at + 4 * blocks).astype(np.int64)
@@ -138,26 +170,23 @@ def decode(data: bytes) -> np.ndarray:
     for symbol in symbols:
         predictor.guess()
         width >>= U(SHARE_BITS)
-        end_two, end_one = width * predictor.end_two.astype(U), width * predictor.end_one.astype(U)
-        hit_two = code < end_two
-        hit_one = (code < end_one) & ~hit_two
-        plain = ~(hit_two | hit_one)
-        code -= np.where(hit_two, U(0), np.where(hit_one, end_two, end_one))
-        width = np.where(hit_two, end_two, np.where(hit_one, end_one - end_two, (width << U(SHARE_BITS)) - end_one))
-        part = width[plain] >> U(COUNT_BITS)
-        found = owner[np.minimum(code[plain] // np.maximum(part, U(1)), U(len(owner) - 1)).astype(np.int64)]
-        symbol[:] = np.where(hit_two, predictor.two, predictor.one) - 1
-        symbol[plain] = found
-        code[plain] -= part * start[found]
-        width[plain] = part * size[found]
-        full = np.flatnonzero(width < 2**32)
+        order = (code >= width * predictor.bounds[1]).astype(np.int64) + (code >= width * predictor.bounds[2])
+        first = predictor.pick(predictor.bounds, order)
+        code -= width * first
+        width *= predictor.pick(predictor.bounds, order + 1) - first
+        width >>= U(COUNT_BITS)
+        found = owner.take((code // np.maximum(width, U(1))).view(np.int64), mode="clip")
+        symbol[:] = predictor.pick(np.stack([predictor.two - 1, predictor.one - 1, found]), order)
+        inner = kinds + (order == 2) * (found - kinds)
+        code -= width * start[inner]
+        width *= size[inner]
+        full = np.flatnonzero(width < U(2**32))
         code[full] = code[full] << U(32) | words[np.minimum(next_word[full], len(words) - 1)]
         next_word[full] += 1
         width[full] <<= U(32)
-        np.maximum(symbol, 0, out=symbol)
-        predictor.learn(symbol, hit_two, hit_one)
-    ids = alphabet[symbols.T.ravel()[:n]]
-    for k, check in enumerate(checks.tolist()):
-        if zlib.crc32(ids[k * BLOCK : (k + 1) * BLOCK].astype("<u4")) != check:
-            raise ValueError(f"block {k} is damaged")
-    return ids
+        predictor.learn(symbol)
+    ids = alphabet[symbols.T.ravel()]
+    damaged = np.flatnonzero(checks != checksums(ids))
+    if len(damaged):
+        raise ValueError(f"blocks {damaged.tolist()} are damaged")
+    return ids[:n]

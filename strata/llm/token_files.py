@@ -26,6 +26,7 @@ from strata.session import read_table, work_dir
 
 END_ID = 1
 SEGMENT_IDS = 6_000_000
+WORDS_AT_ONCE = 1000
 SEGMENT = "part int, segment int, n_ids long, doc_ids array<bigint>, lengths array<bigint>, chunks array<binary>"
 
 
@@ -43,9 +44,12 @@ def library_encoder(tokenizer: str) -> WordIds:
     model.no_padding()
 
     def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        rows = [x.ids for x in model.encode_batch_fast(words, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, rows), np.int64, len(rows))
-        return np.fromiter((i for row in rows for i in row), np.uint32, int(lengths.sum())), lengths
+        groups = [words[k : k + WORDS_AT_ONCE] for k in range(0, len(words), WORDS_AT_ONCE)]
+        ids, lengths = [], []
+        for group, found in zip(groups, model.encode_batch(groups, is_pretokenized=True, add_special_tokens=False)):
+            ids.append(np.array(found.ids, np.uint32))
+            lengths.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(group)))
+        return np.concatenate(ids), np.concatenate(lengths)
 
     return WordIds(encode)
 
