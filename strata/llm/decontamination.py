@@ -4,8 +4,9 @@ A random walk reads a text word by word and at each step emits the current word
 then, by a hash of that word and the step, moves on or stays. Two texts that differ in
 few edits fall back into step soon, so their walks agree at most steps: edit distance
 becomes Hamming distance. Keys made of the words at a few random steps therefore
-match for near copies. Walks start at every word of a document and reach as far as a
-benchmark item is long; items with an equal key are compared exactly, by edit distance.
+match for near copies. Walks are short and start at every word of a document and of
+a benchmark item, so that any part of a copy can give it away, whatever became of
+its opening. Items with an equal key are compared exactly, by edit distance.
 """
 
 from __future__ import annotations
@@ -28,31 +29,32 @@ from strata.session import read_table
 
 MIN_WORDS = 8  # shorter items are everyday phrases
 EDITS = 0.15  # of an item's words may differ
-RECALL = 0.95  # of copies with two thirds of those edits
-REACH = {8: 12, 16: 24, 32: 48}  # least words of an item: steps of its walk
-SAMPLES, STEPS_IN_KEY, MAX_WALKS = 4, 3, 6
-BLOCK_ITEMS = 50_000  # items that are broadcast at a time
+RECALL = 0.99  # of copies with all of those edits
+REACH = 8  # steps of a walk, which reads about half as many words
+SAMPLES, STEPS_IN_KEY = 4, 3
+TRIED_WALKS = 64  # after which keys count as unfit for so many edits
+BLOCK_BYTES = 4 << 20  # of items that are broadcast at a time, about
 FILTER_BITS = 20
+COMPARED_WORDS = 2 << 20  # of texts that are compared with items at a time
 STARTS = 8192  # walks side by side, few enough for a processor's cache
 
 
-def walk_keys(words: np.ndarray, starts: np.ndarray, walk: int, reaches: list[int]) -> Iterator[tuple[int, int, np.ndarray]]:
-    """Keys of the walks from ``starts``: the reach, the number of the sample, and a key for each start.
+def walk_keys(words: np.ndarray, starts: np.ndarray, walk: int) -> Iterator[np.ndarray]:
+    """Keys of the walks from ``starts``: for each sample of steps, a key for each start.
 
     ``words`` are hashes; walks that run over the end stay on the last word.
     """
     random = np.random.default_rng(1000 + walk)
-    chosen = {(r, k): set(random.choice(r, STEPS_IN_KEY, replace=False).tolist()) for r in REACH.values() for k in range(SAMPLES)}
-    longest = max(reaches, default=0)
-    words = np.concatenate([words, np.repeat(words[-1:], longest)])
+    chosen = [set(random.choice(REACH, STEPS_IN_KEY, replace=False).tolist()) for _ in range(SAMPLES)]
+    words = np.concatenate([words, np.repeat(words[-1:], REACH)])
     moves = mixed(words ^ np.uint64(0x9E3779B97F4A7C15 * (walk + 1) % (1 << 64))).view(np.int64)
     at = starts.astype(np.int64)
     move = np.empty_like(at)
-    keys = {rk: np.full(len(at), rk[0] * SAMPLES + rk[1], np.uint64) for rk in chosen if rk[0] in reaches}
-    for step in range(longest):
+    keys = [np.full(len(at), sample, np.uint64) for sample in range(SAMPLES)]
+    for step in range(REACH):
         here = None
-        for rk, key in keys.items():
-            if step in chosen[rk]:
+        for key, steps in zip(keys, chosen):
+            if step in steps:
                 here = words[at] if here is None else here
                 key += here
                 key *= np.uint64(0xD1342543DE82EF95)
@@ -60,8 +62,7 @@ def walk_keys(words: np.ndarray, starts: np.ndarray, walk: int, reaches: list[in
         move >>= step
         move &= 1
         at += move
-    for (reach, sample), key in keys.items():
-        yield reach, sample, key
+    yield from keys
 
 
 def edit_distances(items: list[np.ndarray], texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -87,7 +88,10 @@ def edit_distances(items: list[np.ndarray], texts: list[np.ndarray]) -> tuple[np
 
 @dataclass
 class PassageIndex:
-    """Keys of benchmark items for every walk, and the items' words."""
+    """Keys of benchmark items for every walk, and the items' words.
+
+    ``owners`` are the places of the keys' starts among the words of all items.
+    """
 
     names: list
     items: list[np.ndarray]
@@ -96,8 +100,8 @@ class PassageIndex:
     owners: np.ndarray
 
     def __post_init__(self):
-        self.reaches = sorted({reach_of(len(i)) for i in self.items})
         self.sizes = np.array([len(i) for i in self.items], np.int64)
+        self.begins = np.cumsum(self.sizes) - self.sizes
         held = [self.pair(i, np.full(len(i), k)) for k, i in enumerate(self.items)]
         self.holds = np.zeros(1 << max(16, int(self.sizes.sum()).bit_length() + 4), bool)
         for pairs in held:
@@ -107,61 +111,60 @@ class PassageIndex:
         """A number for a word in an item."""
         return (words * np.uint64(0xD1342543DE82EF95) + items.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(24)).view(np.int64)
 
-    def candidates(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions of ``words`` and numbers of items that share a key, each pair once."""
+    def candidates(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Positions of ``words``, numbers of items that share a key, and where in the item it starts, each once."""
         present = np.zeros(1 << FILTER_BITS, bool)
         shift = np.uint64(64 - FILTER_BITS)
         present[self.keys >> shift] = True
+        total = int(self.sizes.sum())
         found = [np.zeros(0, np.int64)]
         for walk in range(self.walks):
             for start in range(0, len(words), STARTS):
-                near = words[start : start + STARTS + max(self.reaches) + 1]
-                for _, _, key in walk_keys(near, np.arange(min(STARTS, len(words) - start)), walk, self.reaches):
+                near = words[start : start + STARTS + REACH + 1]
+                for key in walk_keys(near, np.arange(min(STARTS, len(words) - start)), walk):
                     at = np.flatnonzero(present[(key >> shift).view(np.int64)])
                     first, last = (np.searchsorted(self.keys, key[at], side) for side in ("left", "right"))
                     if last.sum() > first.sum():
-                        found.append(np.repeat(at + start, last - first) * len(self.items) + self.owners[runs(first, last - first)])
+                        found.append(np.repeat(at + start, last - first) * total + self.owners[runs(first, last - first)])
         pairs = np.unique(np.concatenate(found))
-        return pairs // len(self.items), pairs % len(self.items)
+        at, place = pairs // max(1, total), pairs % max(1, total)
+        item = np.searchsorted(self.begins, place, "right") - 1
+        return at, item, place - self.begins[item]
 
 
-def reach_of(size: int) -> int:
-    return next(r for least, r in sorted(REACH.items(), reverse=True) if size >= least or least == min(REACH))
+def item_keys(items: list[np.ndarray], walk: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of one walk from every word with enough others after it, and that word's place among those of all items."""
+    sizes = np.array([len(i) for i in items])
+    starts = runs(np.cumsum(sizes) - sizes, np.maximum(sizes - STEPS_IN_KEY, 1))
+    return np.concatenate(list(walk_keys(np.concatenate(items), starts, walk))), np.tile(starts, SAMPLES)
 
 
-def item_keys(items: list[np.ndarray], walk: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of whole items for one walk, and the number of each key's item."""
-    starts = np.cumsum([0, *(len(i) for i in items)])[:-1]
-    reach = np.array([reach_of(len(i)) for i in items])
-    words = np.concatenate(items)
-    found = [(key[reach == r], np.flatnonzero(reach == r)) for r, _, key in walk_keys(words, starts, walk, sorted(set(reach.tolist())))]
-    return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+def edited(item: np.ndarray, edits: int, random: np.random.Generator) -> np.ndarray:
+    """A copy with so many words changed, left out or added, between other words."""
+    copy = item.tolist()
+    for cut, new in random.permutation([(1, 1), (1, 0), (0, 1)])[random.integers(0, 3, edits)].tolist():
+        at = int(random.integers(len(copy)))
+        copy[at : at + cut] = random.integers(1, 1 << 62, new).tolist()
+    return np.array([*random.integers(1, 1 << 62, REACH), *copy, *random.integers(1, 1 << 62, REACH)], np.uint64)
 
 
 def walks_for(items: list[np.ndarray], edits: float, recall: float) -> int:
-    """How many walks find that share of edited copies, tried on copies of some items."""
+    """How many walks find that share of copies with all allowed edits, tried on copies of some items."""
     random = np.random.default_rng(11)
     some = [items[k] for k in random.integers(0, len(items), 400)]
-    copies = []
-    for item in some:
-        copy = item.tolist()
-        for _ in range(int(edits * len(item))):
-            at = int(random.integers(len(copy)))
-            copy[at : at + int(random.integers(2))] = random.integers(1, 1 << 62, int(random.integers(2))).tolist()
-        copies.append(np.array([*copy, *random.integers(1, 1 << 62, 40)], np.uint64))
+    copies = [edited(i, int(edits * len(i)), random) for i in some]
+    (ends, words), (copy_ends, copy_words) = [(np.cumsum([len(x) for x in xs]), np.concatenate(xs)) for xs in (some, copies)]
+    owner = np.tile(np.searchsorted(copy_ends, np.arange(len(copy_words)), "right"), SAMPLES).astype(np.uint64)
     found = np.zeros(len(some), bool)
-    starts = np.cumsum([0, *map(len, copies)])[:-1]
-    reach = np.array([reach_of(len(i)) for i in some])
-    for walk in range(MAX_WALKS):
-        true = walk_keys(np.concatenate(some), np.cumsum([0, *map(len, some)])[:-1], walk, sorted(set(reach.tolist())))
-        # An edit near the start may shift where the copy's walk falls in step.
-        near = [list(walk_keys(np.concatenate(copies), starts + d, walk, sorted(set(reach.tolist())))) for d in (0, 1)]
-        for n, (r, _, key) in enumerate(true):
-            for shifted in near:
-                found |= (reach == r) & (shifted[n][2] == key)
+    for walk in range(TRIED_WALKS):
+        keys, places = item_keys(some, walk)
+        # Only a key of the copied item itself counts.
+        true = mixed(keys) + np.searchsorted(ends, places, "right").astype(np.uint64)
+        near = mixed(np.concatenate(list(walk_keys(copy_words, np.arange(len(copy_words)), walk)))) + owner
+        found[owner[np.isin(near, true)].view(np.int64)] = True
         if found.mean() >= recall:
             return walk + 1
-    return MAX_WALKS
+    raise ValueError(f"{TRIED_WALKS} walks find only {found.mean():.0%} of copies with {edits:.0%} of their words edited")
 
 
 def build_index(names: list, texts: list[str | None], edits: float = EDITS, recall: float = RECALL) -> PassageIndex:
@@ -172,7 +175,7 @@ def build_index(names: list, texts: list[str | None], edits: float = EDITS, reca
     items = [words[starts[k] : starts[k + 1]] for k in kept]
     if not items:
         return PassageIndex([], [], 0, np.zeros(0, np.uint64), np.zeros(0, np.int64))
-    walks = walks_for(items, edits * 2 / 3, recall)
+    walks = walks_for(items, edits, recall)
     keys, owners = (np.concatenate(x) for x in zip(*(item_keys(items, w) for w in range(walks))))
     order = np.argsort(keys, kind="stable")
     return PassageIndex([names[k] for k in kept], items, walks, keys[order], owners[order])
@@ -184,22 +187,29 @@ def find_in(index: PassageIndex, texts: pa.Array, edits: float) -> list[tuple[in
     if not len(codes) or not index.items:
         return []
     words = word_hashes(known)[codes]
-    at, item = index.candidates(words)
+    at, item, offset = index.candidates(words)
     owner = np.searchsorted(starts, at, "right") - 1
     allowed = (edits * index.sizes[item]).astype(np.int64)
-    begin = np.maximum(starts[owner], at - allowed - 2)
-    end = np.minimum(starts[owner + 1], at + index.sizes[item] + allowed + 2)
-    if len(at):
+    # Keys all along a copy tell about the same begin of it, give or take the edits: they are compared together.
+    begin = (at - offset) // (allowed + 1) * (allowed + 1)
+    order = np.lexsort((begin, item, owner))
+    changed = [np.diff(x[order], prepend=-1) != 0 for x in (owner, item)] + [np.diff(begin[order], prepend=np.iinfo(np.int64).min // 2) != 0]
+    once = order[np.logical_or.reduce(changed)]
+    item, owner, allowed, begin = item[once], owner[once], allowed[once], begin[once]
+    end = np.minimum(starts[owner + 1], begin + index.sizes[item] + 2 * allowed + 2)
+    begin = np.maximum(starts[owner], begin - allowed - 2)
+    if len(item):
         # A match keeps all but the allowed number of an item's words, in any part of the text.
         inside = index.pair(words[runs(begin, end - begin)], np.repeat(item, end - begin)) & len(index.holds) - 1
         shared = np.add.reduceat(index.holds[inside].astype(np.int64), np.cumsum(end - begin) - (end - begin))
         on = shared >= index.sizes[item] - allowed
         item, owner, allowed, begin, end = item[on], owner[on], allowed[on], begin[on], end[on]
     best: dict[tuple[int, int], tuple[int, int, int]] = {}
-    for k in range(0, len(item), 1000):
-        rows = range(k, min(k + 1000, len(item)))
+    together = max(1, min(1000, COMPARED_WORDS // int((end - begin).max(initial=1))))
+    for k in range(0, len(item), together):
+        rows = range(k, min(k + together, len(item)))
         distance, last = edit_distances([index.items[item[r]] for r in rows], [words[begin[r] : end[r]] for r in rows])
-        last += begin[k : k + 1000] - starts[owner[k : k + 1000]]
+        last += begin[k : k + together] - starts[owner[k : k + together]]
         for r, d, e in zip(rows, distance.tolist(), last.tolist()):
             if d <= allowed[r]:
                 match = d, max(0, e - int(index.sizes[item[r]])), e
@@ -210,7 +220,7 @@ def find_in(index: PassageIndex, texts: pa.Array, edits: float) -> list[tuple[in
 
 def indexes(benchmark: DataFrame, edits: float) -> Iterator[Broadcast]:
     """Indexes of all items (``item_id``, ``text``), each over a block of bounded size."""
-    blocks = max(1, math.ceil(benchmark.count() / BLOCK_ITEMS))
+    blocks = max(1, math.ceil((benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / BLOCK_BYTES))
     for block in range(blocks):
         rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).select("item_id", "text").distinct().collect()
         yield benchmark.sparkSession.sparkContext.broadcast(build_index([r.item_id for r in rows], [r.text for r in rows], edits))

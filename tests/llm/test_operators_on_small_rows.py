@@ -256,6 +256,15 @@ def test_benchmark_passages_with_edits(spark, odd, empty):
     assert decontamination.find_passages(empty, benchmark).count() == 0
 
 
+def test_long_benchmark_items_are_found_without_their_opening():
+    rng = random.Random(7)
+    words = lambda n: [f"w{rng.randint(0, 5000)}" for _ in range(n)]
+    items = [words(n) for n in (8, 59, 100, 200) for _ in range(25)]
+    index = decontamination.build_index(list(range(len(items))), [" ".join(t) for t in items])
+    copies = [" ".join([*words(40), *t[int(0.15 * len(t)) :], *words(40)]) for t in items]
+    assert [row[:2] for row in decontamination.find_in(index, pa.array(copies), 0.15)] == [(k, k) for k in range(len(items))]
+
+
 def test_held_out_documents_are_scored_well(spark, data_root):
     if not os.path.isdir(f"{data_root}/sf0.01"):
         pytest.skip("needs the larger tables")
