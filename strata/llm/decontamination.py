@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 import numpy as np
@@ -27,7 +27,7 @@ from strata.llm.batches import filled, runs, slices, split_words
 from strata.llm.ngram_join import mixed, word_hashes
 from strata.session import read_table
 
-MIN_WORDS = 8  # shorter items are everyday phrases
+MIN_WORDS = 8  # shorter items are everyday phrases, for which no document is dropped
 EDITS = 0.15  # of an item's words may differ
 RECALL = 0.99  # of copies with all of those edits
 REACH = 8  # steps of a walk, which reads about half as many words
@@ -90,7 +90,8 @@ def edit_distances(items: list[np.ndarray], texts: list[np.ndarray]) -> tuple[np
 class PassageIndex:
     """Keys of benchmark items for every walk, and the items' words.
 
-    ``owners`` are the places of the keys' starts among the words of all items.
+    ``owners`` are the places of the keys' starts among the words of all items. ``phrases``
+    are short items that must match exactly: for each length, sorted keys and numbers of names.
     """
 
     names: list
@@ -98,6 +99,7 @@ class PassageIndex:
     walks: int
     keys: np.ndarray
     owners: np.ndarray
+    phrases: dict[int, tuple[np.ndarray, np.ndarray]] = field(default_factory=dict)
 
     def __post_init__(self):
         self.sizes = np.array([len(i) for i in self.items], np.int64)
@@ -167,26 +169,61 @@ def walks_for(items: list[np.ndarray], edits: float, recall: float) -> int:
     raise ValueError(f"{TRIED_WALKS} walks find only {found.mean():.0%} of copies with {edits:.0%} of their words edited")
 
 
-def build_index(names: list, texts: list[str | None], edits: float = EDITS, recall: float = RECALL) -> PassageIndex:
-    """Index the items that have at least ``MIN_WORDS`` words."""
+def phrase_keys(words: np.ndarray, size: int) -> np.ndarray:
+    """A key for each run of that many words."""
+    key = np.zeros(max(0, len(words) - size + 1), np.uint64)
+    for k in range(size):
+        key = (key + words[k : k + len(key)]) * np.uint64(0xD1342543DE82EF95)
+    return key
+
+
+def build_index(names: list, texts: list[str | None], edits: float = EDITS, recall: float = RECALL, least: int = 1) -> PassageIndex:
+    """Index the items that have at least ``least`` words."""
     codes, starts, known = split_words(pc.ascii_lower(filled(pa.array(texts, pa.string()))))
     words = word_hashes(known)[codes] if len(codes) else np.zeros(0, np.uint64)
-    kept = [k for k in range(len(texts)) if starts[k + 1] - starts[k] >= MIN_WORDS]
+    sizes = np.diff(starts)
+    exact = (sizes < MIN_WORDS) & ((edits * sizes).astype(np.int64) == 0)
+    kept, short = [np.flatnonzero((sizes >= max(1, least)) & on) for on in (~exact, exact)]
     items = [words[starts[k] : starts[k + 1]] for k in kept]
-    if not items:
-        return PassageIndex([], [], 0, np.zeros(0, np.uint64), np.zeros(0, np.int64))
-    walks = walks_for(items, edits, recall)
-    keys, owners = (np.concatenate(x) for x in zip(*(item_keys(items, w) for w in range(walks))))
+    phrases = {}
+    for size in np.unique(sizes[short]).tolist():
+        own = np.flatnonzero(sizes[short] == size)
+        keys = np.concatenate([phrase_keys(words[starts[k] : starts[k + 1]], size) for k in short[own]])
+        order = np.argsort(keys, kind="stable")
+        phrases[size] = keys[order], own[order] + len(items)
+    walks, keys, owners = 0, np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    if items:
+        walks = walks_for(items, edits, recall)
+        keys, owners = (np.concatenate(x) for x in zip(*(item_keys(items, w) for w in range(walks))))
     order = np.argsort(keys, kind="stable")
-    return PassageIndex([names[k] for k in kept], items, walks, keys[order], owners[order])
+    return PassageIndex([names[k] for k in [*kept, *short]], items, walks, keys[order], owners[order], phrases)
+
+
+def find_phrases(index: PassageIndex, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+    """Where each text first holds each of the phrases, as ``find_in`` tells it."""
+    for size, (keys, items) in index.phrases.items():
+        run = phrase_keys(words, size)
+        at = np.flatnonzero(np.isin(run, keys))
+        owner = np.searchsorted(starts, at, "right") - 1
+        inside = at + size <= starts[owner + 1]
+        at, owner = at[inside], owner[inside]
+        first = np.searchsorted(keys, run[at])
+        once = np.unique(owner * len(keys) + first, return_index=True)[1]
+        at, owner, first = at[once], owner[once], first[once]
+        count = np.searchsorted(keys, run[at], "right") - first
+        begin = np.repeat(at - starts[owner], count)
+        yield from zip(np.repeat(owner, count).tolist(), items[runs(first, count)].tolist(), begin.tolist(), (begin + size).tolist(), [0] * len(begin))
 
 
 def find_in(index: PassageIndex, texts: pa.Array, edits: float) -> list[tuple[int, int, int, int, int]]:
     """Text, item, first word, end word and edits of the best match of each item in each text."""
     codes, starts, known = split_words(pc.ascii_lower(filled(texts)))
-    if not len(codes) or not index.items:
+    if not len(codes):
         return []
     words = word_hashes(known)[codes]
+    phrases = list(find_phrases(index, words, starts))
+    if not index.items:
+        return sorted(phrases)
     at, item, offset = index.candidates(words)
     owner = np.searchsorted(starts, at, "right") - 1
     allowed = (edits * index.sizes[item]).astype(np.int64)
@@ -215,15 +252,15 @@ def find_in(index: PassageIndex, texts: pa.Array, edits: float) -> list[tuple[in
                 match = d, max(0, e - int(index.sizes[item[r]])), e
                 pair = int(owner[r]), int(item[r])
                 best[pair] = min(match, best.get(pair, match))
-    return [(text, item, first, last, d) for (text, item), (d, first, last) in sorted(best.items())]
+    return sorted(phrases + [(text, item, first, last, d) for (text, item), (d, first, last) in best.items()])
 
 
-def indexes(benchmark: DataFrame, edits: float) -> Iterator[Broadcast]:
-    """Indexes of all items (``item_id``, ``text``), each over a block of bounded size."""
+def indexes(benchmark: DataFrame, edits: float, least: int = 1) -> Iterator[Broadcast]:
+    """Indexes of all items with at least ``least`` words (``item_id``, ``text``), each over a block of bounded size."""
     blocks = max(1, math.ceil((benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / BLOCK_BYTES))
     for block in range(blocks):
         rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).select("item_id", "text").distinct().collect()
-        yield benchmark.sparkSession.sparkContext.broadcast(build_index([r.item_id for r in rows], [r.text for r in rows], edits))
+        yield benchmark.sparkSession.sparkContext.broadcast(build_index([r.item_id for r in rows], [r.text for r in rows], edits, least=least))
 
 
 def find_passages(df: DataFrame, benchmark: DataFrame, edits: float = EDITS) -> DataFrame:
@@ -252,7 +289,7 @@ def find_passages(df: DataFrame, benchmark: DataFrame, edits: float = EDITS) ->
 
 
 def drop_contaminated(df: DataFrame, benchmark: DataFrame, edits: float = EDITS) -> DataFrame:
-    """Rows of ``df`` whose ``text`` holds no benchmark item, with all columns."""
+    """Rows of ``df`` whose ``text`` holds no benchmark item of at least ``MIN_WORDS`` words, with all columns."""
 
     def clean_of(df: DataFrame, shared: Broadcast) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -264,7 +301,7 @@ def drop_contaminated(df: DataFrame, benchmark: DataFrame, edits: float = EDITS)
 
         return df.mapInArrow(run, df.schema)
 
-    return reduce(clean_of, indexes(benchmark, edits), df)
+    return reduce(clean_of, indexes(benchmark, edits, MIN_WORDS), df)
 
 
 def document_passages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -265,6 +265,14 @@ def test_long_benchmark_items_are_found_without_their_opening():
     assert [row[:2] for row in decontamination.find_in(index, pa.array(copies), 0.15)] == [(k, k) for k in range(len(items))]
 
 
+def test_short_benchmark_items_are_reported_but_drop_nothing(spark):
+    benchmark = spark.createDataFrame([(1, "Who wrote it?"), (2, "who  wrote it?"), (3, "why"), (4, "one two three four five six seven"), (5, "")], "item_id long, text string")
+    df = spark.createDataFrame([(1, "Why? So who wrote it? And who wrote it?"), (2, "who wrote"), (3, "it? why"), (4, "one two three 4 five six seven")], "doc_id long, text string")
+    found = sorted(tuple(r) for r in decontamination.find_passages(df, benchmark).collect())
+    assert found == [(1, 1, 2, 5, 0), (1, 2, 2, 5, 0), (3, 3, 1, 2, 0), (4, 4, 0, 7, 1)]
+    assert decontamination.drop_contaminated(df, benchmark).count() == 4
+
+
 def test_held_out_documents_are_scored_well(spark, data_root):
     if not os.path.isdir(f"{data_root}/sf0.01"):
         pytest.skip("needs the larger tables")
