@@ -19,14 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.batches import map_texts, slices
-from strata.session import cut_lineage, read_table
+from strata.session import cut_lineage, read_table, work_dir
 
 KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 3
 CONFIDENCE = 0.8
 SEEDS = 5  # distinct seeds that a trusted pattern follows at least
-SEED_SHARE = 1e-5  # of all seeds, likewise; so there are at most 100,000 trusted patterns
 CONTEXT_WORDS, CONTEXT_LENGTH = 2, 80
+REVEALED = "revealed spans"  # a column that is added for a while
 
 LOCAL = re.compile(r"[A-Za-z0-9._%+-]+")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -119,8 +119,8 @@ def instances(df: DataFrame) -> DataFrame:
     return found.groupBy("kind", "pattern", "instance").agg(F.max("seed").alias("seed"))
 
 
-def trusted_patterns(df: DataFrame, rounds: int = ROUNDS) -> set[tuple[str, str]]:
-    """Kinds and patterns that score at least ``CONFIDENCE``.
+def trusted_patterns(df: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+    """``kind`` and ``pattern`` of those that score at least ``CONFIDENCE``.
 
     A seed's score is 1; another instance scores the mean of its patterns. A pattern
     scores the sum of its instances over their number plus 1, so few are not enough.
@@ -136,17 +136,42 @@ def trusted_patterns(df: DataFrame, rounds: int = ROUNDS) -> set[tuple[str, str]
             scored = graph.join(told, ["kind", "instance"], "left").withColumn(
                 "score", F.when(F.col("seed") == 1, 1.0).otherwise(F.coalesce("told", F.lit(0.0)))
             )
-    seeds = graph.agg(F.sum("seed")).first()[0] or 0
-    kept = patterns.where((F.col("confidence") >= CONFIDENCE) & (F.col("seeds") >= max(SEEDS, SEED_SHARE * seeds)))
-    return {(r.kind, r.pattern) for r in kept.select("kind", "pattern").collect()}
+    return patterns.where((F.col("confidence") >= CONFIDENCE) & (F.col("seeds") >= SEEDS)).select("kind", "pattern")
 
 
-def all_forms(text: str, trusted: set[tuple[str, str]]) -> tuple[list[Span], list[Span]]:
+def with_revealed(df: DataFrame, trusted: DataFrame | None) -> DataFrame:
+    """``df`` with the looser forms that follow trusted patterns in each text, null where there are none.
+
+    Patterns are joined to the forms, and those to the texts by digest. What was found is
+    written to the shared folder first: so Spark knows its size, and broadcasts it only if it is small.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                rows = []
+                for digest, text in zip(part.column("digest").to_pylist(), part.column("text").to_pylist()):
+                    spans = loose_forms(text, fixed_forms(text))
+                    rows += [(digest, KINDS[k], c, a, k, b) for a, k, b in spans if (c := context(text, a))]
+                yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in rows], schema)
+
+    schema = pa.schema([(n, pa.string()) for n in ("digest", "kind", "pattern")] + [(n, pa.int64()) for n in ("start", "number", "end")])
+    forms = df.where("text IS NOT NULL").select(F.sha2("text", 256).alias("digest"), "text").mapInArrow(
+        run, "digest string, kind string, pattern string, start long, number long, end long"
+    )
+    told = forms.distinct().join(trusted_patterns(df) if trusted is None else trusted, ["kind", "pattern"], "left_semi")
+    path = work_dir(df.sparkSession, "revealed")
+    told.groupBy("digest").agg(F.collect_list(F.array("start", "number", "end")).alias("spans")).write.parquet(path)
+    found = df.sparkSession.read.parquet(path)
+    return df.join(found, F.sha2(df["text"], 256) == found["digest"], "left").select(df["*"], found["spans"].alias(REVEALED))
+
+
+def all_forms(text: str, revealed: list[list[int]] | None) -> tuple[list[Span], list[Span]]:
     """The fixed spans of a text, and those with the ones that trusted patterns add."""
     fixed = fixed_forms(text)
     added: list[Span] = []
-    for start, kind, end in loose_forms(text, fixed) if trusted else ():
-        if (KINDS[kind], context(text, start)) in trusted and all(end <= a or b <= start for a, _, b in added):
+    for start, kind, end in sorted(map(tuple, revealed or ())):
+        if not added or added[-1][2] <= start:
             added.append((start, kind, end))
     return fixed, sorted(fixed + added)
 
@@ -155,55 +180,47 @@ def named(spans: list[Span]) -> str:
     return ",".join(f"{KINDS[k]}:{a}:{b}" for a, k, b in spans)
 
 
-def find_personal_data(df: DataFrame, trusted: set[tuple[str, str]] | None = None) -> DataFrame:
+def find_personal_data(df: DataFrame, trusted: DataFrame | None = None) -> DataFrame:
     """Personal data in every whole ``text``, with ``doc_id``; null reads as empty, repeated rows stay.
 
     ``base`` and ``spans`` list kind, start and end in characters, without and with what
     the patterns add; ``n_email`` and so on count the base. Patterns are learned from
-    the same texts unless they are given.
+    the same texts unless they are given, as ``kind`` and ``pattern``.
     """
-    shared = df.sparkSession.sparkContext.broadcast(trusted_patterns(df) if trusted is None else trusted)
-
-    def make():
-        trusted = shared.value
-
-        def work(batch: pa.RecordBatch) -> dict:
-            found = [all_forms(t or "", trusted) for t in batch.column("text").to_pylist()]
-            counts = {f"n_{name}": [sum(s[1] == k for s in f) for f, _ in found] for k, name in enumerate(KINDS)}
-            return {"doc_id": batch.column("doc_id"), **counts, "base": [named(f) for f, _ in found], "spans": [named(s) for _, s in found]}
 
-        return work
+    def work(batch: pa.RecordBatch) -> dict:
+        found = [all_forms(t or "", r) for t, r in zip(batch.column("text").to_pylist(), batch.column(REVEALED).to_pylist())]
+        counts = {f"n_{name}": [sum(s[1] == k for s in f) for f, _ in found] for k, name in enumerate(KINDS)}
+        return {"doc_id": batch.column("doc_id"), **counts, "base": [named(f) for f, _ in found], "spans": [named(s) for _, s in found]}
 
     schema = "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base string, spans string"
-    return map_texts(df.select("doc_id", "text"), schema, make)
+    return map_texts(with_revealed(df.select("doc_id", "text"), trusted), schema, lambda: work)
 
 
-def mask_personal_data(df: DataFrame, trusted: set[tuple[str, str]] | None = None) -> DataFrame:
+def mask_personal_data(df: DataFrame, trusted: DataFrame | None = None) -> DataFrame:
     """``df`` with each found span of ``text`` replaced by its kind, such as ``[email]``.
 
     Where spans overlap, the first in order is replaced and the rest of the others removed.
     Other columns keep their values; null stays null.
     """
-    shared = df.sparkSession.sparkContext.broadcast(trusted_patterns(df) if trusted is None else trusted)
 
-    def masked(text: str | None, trusted: set[tuple[str, str]]) -> str | None:
+    def masked(text: str | None, revealed: list[list[int]] | None) -> str | None:
         if text is None:
             return None
         parts, done = [], 0
-        for start, kind, end in all_forms(text, trusted)[1]:
+        for start, kind, end in all_forms(text, revealed)[1]:
             if start >= done:
                 parts += [text[done:start], f"[{KINDS[kind]}]"]
             done = max(done, end)
         return "".join(parts) + text[done:] if parts else text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trusted = shared.value
         for batch in batches:
             for part in slices(batch):
-                texts = pa.array([masked(t, trusted) for t in part.column("text").to_pylist()], pa.string())
-                yield part.set_column(part.schema.get_field_index("text"), "text", texts)
+                texts = pa.array([masked(*x) for x in zip(part.column("text").to_pylist(), part.column(REVEALED).to_pylist())], pa.string())
+                yield part.set_column(part.schema.get_field_index("text"), "text", texts).drop_columns([REVEALED])
 
-    return df.mapInArrow(run, df.schema)
+    return with_revealed(df, trusted).mapInArrow(run, df.schema)
 
 
 def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:

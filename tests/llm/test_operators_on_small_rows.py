@@ -200,6 +200,16 @@ def test_contexts_reveal_unseen_forms(spark, odd, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def test_patterns_of_few_seeds_count_in_large_tables_too(spark, monkeypatch):
+    learned = personal_data.instances
+    many = spark.range(1_000_000).selectExpr("'email' AS kind", "'write to' AS pattern", "id AS instance", "1 AS seed")
+    monkeypatch.setattr(personal_data, "instances", lambda df: learned(df).union(many))
+    rows = [(i, f"reach me on +1 555 010 {1000 + i} today") for i in range(8)] + [(99, "reach me on 555 010 4444 today")] * 2
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert [r.spans for r in personal_data.find_personal_data(df).where("doc_id = 99").collect()] == ["phone:12:24"] * 2
+    assert [r.text for r in personal_data.mask_personal_data(df).where("doc_id = 99").collect()] == ["reach me on [phone] today"] * 2
+
+
 def groups_by_force(texts, width, percent):
     sets = []
     for text in texts:
