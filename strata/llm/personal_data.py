@@ -35,9 +35,10 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
-# Looser forms, which count only after a trusted pattern.
+# Looser forms, which count only after a trusted pattern. That of an email address has a name before.
+LOOSE_DOMAIN = re.compile(r"(?=(?:@| at )([^\s@,;]+(?:\.| dot )[^\s@,;.]+))")
+NO_NAME = re.compile(r"[\s@,;]")
 LOOSE = {
-    "email": re.compile(r"[^\s@,;]+(?:@| at )[^\s@,;]+(?:\.| dot )[^\s@,;.]+"),
     "ip": re.compile(r"(?<![\w.])(?:[0-9]{1,3}[.,:-]){3}[0-9]{1,3}(?![\w])"),
     "card": re.compile(r"(?<![\w+])[0-9](?:[\x20.-]?[0-9]){11,18}(?!\w)"),
     "phone": re.compile(r"(?<![\w.])\(?[0-9](?:[\x20()./-]{0,2}[0-9]){6,14}(?!\w)"),
@@ -82,11 +83,21 @@ def fixed_forms(text: str) -> list[Span]:
     return sorted(found)
 
 
+def loose_emails(text: str) -> Iterator[Span]:
+    """Looser email addresses from left to right, such as "jane at example dot com"."""
+    done = 0
+    for domain in LOOSE_DOMAIN.finditer(text):
+        start = domain.start()
+        while start > done and not NO_NAME.match(text[start - 1]):
+            start -= 1
+        if done <= start < domain.start():
+            done = domain.end(1)
+            yield start, 0, done
+
+
 def loose_forms(text: str, fixed: list[Span]) -> list[Span]:
     """Spans of the looser forms that touch no fixed one."""
-    found = []
-    if "@" in text or " dot " in text:
-        found += [(m.start(), 0, m.end()) for m in LOOSE["email"].finditer(text)]
+    found = list(loose_emails(text)) if "@" in text or " at " in text else []
     if DIGIT.search(text):
         found += [(m.start(), k, m.end()) for k in (1, 2, 3) for m in LOOSE[KINDS[k]].finditer(text)]
     return [f for f in sorted(found) if all(f[2] <= a or b <= f[0] for a, _, b in fixed)]

@@ -200,6 +200,16 @@ def test_contexts_reveal_unseen_forms(spark, odd, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def test_addresses_without_signs_are_found(spark):
+    rows = [(i, f"please write to user{i}@example.com today") for i in range(30)] + [(99, "please write to jane at example.com today")]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [r.spans for r in found.where("doc_id = 99").collect()] == ["email:16:35"]
+    rng, plain = random.Random(8), re.compile(r"[^\s@,;]+(?:@| at )[^\s@,;]+(?:\.| dot )[^\s@,;.]+")
+    for _ in range(20_000):
+        text = "".join(rng.choices(["a", "b", ".", "@", ",", " ", " at ", " dot ", "at"], k=rng.randint(0, 14)))
+        assert [(a, b) for a, k, b in personal_data.loose_forms(text, []) if k == 0] == [m.span() for m in plain.finditer(text)]
+
+
 def test_patterns_of_few_seeds_count_in_large_tables_too(spark, monkeypatch):
     learned = personal_data.instances
     many = spark.range(1_000_000).selectExpr("'email' AS kind", "'write to' AS pattern", "id AS instance", "1 AS seed")
