@@ -1,7 +1,7 @@
 """Toxicity by compression distance.
 
 Two zstandard dictionaries are built from labelled texts. Both end in the words that
-ordinary text uses most; before those, one holds the words that set toxic texts
+ordinary text uses most; before those, one holds all words or stems that set toxic texts
 apart and the other as many bytes of plain words. Each window of a text is compressed
 with both. What the toxic dictionary saves in bytes is weighed by how often such a
 saving occurs in toxic and in ordinary labelled texts, and the sum is calibrated to a
@@ -11,6 +11,7 @@ probability.
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter
 from dataclasses import dataclass, field
 
@@ -27,8 +28,8 @@ from strata.session import read_table
 SAMPLE = 4_000  # labelled texts of each class to learn from
 WINDOW, STRIDE = 48, 32  # bytes
 COMMON_WORDS = 3_000
-MARK_BYTES = 600  # of words that set toxic texts apart
-MARK_SHARE = 0.2  # of the largest contrast that such a word needs
+STEMS = 4, 12  # letters; with the space before, a compressor matches no fewer
+CHANCE = 0.01  # that any word at all counts as setting toxic texts apart when none does
 LOW, HIGH = -4, 12  # savings beyond these count as these
 
 
@@ -96,6 +97,50 @@ def contrast(k: int, n: int, other_k: int, other_n: int) -> float:
     return 2 * (fit(k, n, k / n) + fit(other_k, other_n, other_k / other_n) - fit(k, n, common) - fit(other_k, other_n, common))
 
 
+def stems(text: str) -> set[str]:
+    """The words of a text, and what they begin with."""
+    least, most = STEMS
+    return {x for w in set(text.lower().split()) for x in (w, *(w[:k] for k in range(least, min(len(w), most + 1))))}
+
+
+def one_of_copies(texts: list[str]) -> list[str]:
+    """Texts that don't share half of their runs of three words with an earlier one."""
+    lists = [t.lower().split() for t in texts]
+    held = [{zlib.crc32(" ".join(x).encode("utf-8", "replace")) for x in zip(w, w[1:], w[2:])} for w in lists]
+    common = Counter(x for own in held for x in own)
+    seen: dict[int, list[set[int]]] = {}
+    kept = []
+    for text, own in zip(texts, held):
+        # Copies share runs that hardly any other text has.
+        rare = sorted((x for x in own if common[x] > 1), key=lambda x: (common[x], x))[:8]
+        if not any(2 * len(own & other) > len(own | other) for x in rare for other in seen.get(x, ())):
+            kept.append(text)
+            for x in rare:
+                seen.setdefault(x, []).append(own)
+    return kept
+
+
+def telling_stems(toxic: list[str], ordinary: list[str]) -> list[str]:
+    """Words or their beginnings that more toxic texts hold than chance explains, the most telling first.
+
+    Of those that begin alike only the most telling one is kept: its various endings
+    would match ordinary words that end alike. Near copies count once, or all their words would tell.
+    """
+    toxic, ordinary = one_of_copies(toxic), one_of_copies(ordinary)
+    (marked, plain), n, m = [Counter(x for t in p for x in stems(t)) for p in (toxic, ordinary)], len(toxic), len(ordinary)
+    # By chance alone, a contrast exceeds x with a probability below exp(-x / 2).
+    needed = 2 * math.log(max(1, len(marked)) / CHANCE)
+    rising = [(c, w) for w, k in marked.items() if k * m > plain[w] * n and (c := contrast(k, n, plain[w], m)) >= needed]
+    kept: list[str] = []
+    begun: set[str] = set()
+    for _, word in sorted(rising, key=lambda x: (-x[0], -len(x[1]), x[1])):
+        begins = {word[:k] for k in range(1, len(word) + 1)}
+        if word not in begun and begins.isdisjoint(kept):
+            kept.append(word)
+            begun |= begins
+    return kept
+
+
 def fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     """Slope and offset of a logistic curve, by Newton's method with a small ridge."""
     design, weights = np.stack([x, np.ones_like(x)], 1), np.zeros(2)
@@ -117,19 +162,12 @@ def train(toxic: list[str], ordinary: list[str], toxic_share: float = 0.5) -> To
     if len(toxic) < 3 or len(ordinary) < 3:
         return ToxicityModel(b" " * 8, b" " * 8, offset=prior)
     parts = [(x[: -(len(x) // 3)], x[-(len(x) // 3) :]) for x in (toxic, ordinary)]
-    (marked, plain), (n, m) = [Counter(w for t in p[0] for w in set(t.lower().split())) for p in parts], [len(p[0]) for p in parts]
-    rising = ((contrast(k, n, plain[w], m), w) for w, k in marked.items() if k * m > plain[w] * n)
-    rising = sorted(rising, reverse=True)
-    marks, held = [], 0
-    for distance, word in rising:
-        held += len(word.encode()) + 2
-        if held > MARK_BYTES or distance < MARK_SHARE * rising[0][0]:
-            break
-        marks.append(word)
+    plain = Counter(w for t in parts[1][0] for w in set(t.lower().split()))
+    marks = telling_stems(parts[0][0], parts[1][0])
     frequent = [w for w, _ in sorted(plain.items(), key=lambda x: (-x[1], x[0]))]
     special = f" {'  '.join(reversed(marks))} ".encode()
     common = " ".join(reversed(frequent[:COMMON_WORDS])).encode()
-    filler = " ".join(frequent[COMMON_WORDS : COMMON_WORDS + 1000]).encode()[: len(special)].ljust(len(special))
+    filler = " ".join(frequent[COMMON_WORDS : COMMON_WORDS + 1000 + len(special)]).encode()[: len(special)].ljust(len(special))
     model = ToxicityModel(special + common, filler + common)
     found = [model.savings(pa.array(p[1], pa.string())) for p in parts]
     shares = [(f.sum(0) + 0.5) / (f.sum() + 0.5 * f.shape[1]) for f in found]

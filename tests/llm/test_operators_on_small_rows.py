@@ -58,6 +58,16 @@ def test_toxic_words_are_learned():
     assert (model.score(pa.array(plain[250:] + ["", None])) < 0.5).mean() > 0.9
 
 
+def test_rare_toxic_words_are_learned_beside_a_frequent_one():
+    rng = random.Random(2)
+    plain = [" ".join(rng.choices(["river", "stone", "morning", "letter", "green", "window", "paper"], k=60)) for _ in range(1500)]
+    rude = [f"{t[:150]} {'blithering' if k % 10 else 'nincompoop'} {t[150:]}" for k, t in enumerate(plain[:600])]
+    model = toxicity.train(rude, plain[600:1200], 0.4)
+    rare = [f"{t[:150]} nincompoop {t[150:]}" for t in plain[1200:1300]]
+    assert (model.score(pa.array(rare)) > 0.5).mean() > 0.9
+    assert (model.score(pa.array(plain[1300:])) < 0.5).mean() > 0.9
+
+
 def test_toxicity_of_odd_rows(odd, empty):
     model = toxicity.train([], [])
     assert toxicity.score_toxicity(odd, model).count() == len(ODD_TEXTS) + 1
