@@ -4,9 +4,10 @@ Two documents link when the Jaccard similarity of their sets of word n-grams rea
 threshold. The search is exact up to collisions of 64-bit hashes:
 
 1. Equal sets are one text from here on.
-2. Every set is cut into parts by ranges of its hashes, one part more than the most
-   hashes in which linked sets can differ. So linked sets have an equal part, and texts
-   with an equal part form a cluster, which holds every link of its texts.
+2. Every set is cut into parts by ranges of its hashes, so many that linked sets have an
+   equal part: for small sets one more than the most hashes in which they can differ, for
+   large ones fewer, as many of them stay equal. Texts of like size with an equal part form
+   a cluster, which holds every link of its texts.
 3. Clusters are dealt to cells of bounded size. In a cell each text looks for those
    that share enough of its hashes: the short inverted lists are merged, and what
    occurs in them often enough is sought in the long ones by binary search.
@@ -15,6 +16,7 @@ threshold. The search is exact up to collisions of 64-bit hashes:
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import cache
 from math import ceil, exp, floor, log2, sqrt
@@ -36,6 +38,8 @@ PERCENT = 85
 CELL = 1_500_000  # hashes that a search holds at a time, about
 TEXT_WEIGHT = 400  # hashes that a text counts for besides its own
 SLICE = 1 << 20  # bytes of text that become sets at a time
+SURE = 30  # equal parts that linked large sets have on average, at least
+NO_SPARE = 1 << 30
 LONG_LISTS = 0.05  # the higher, the more lists are merged and the fewer are probed
 
 
@@ -85,8 +89,12 @@ def size_classes(percent: int) -> list[tuple[int, int, int, int]]:
     """For each class of set sizes: the first size, the largest partner, parts and spare parts.
 
     A set's linked partner of the same size or more is in its own class or the next.
-    A few spare parts make up for parts that are empty in both sets.
+    A few spare parts make up for parts that are empty in both sets. Differences fall on parts
+    at random, so in large sets many parts escape them. Those have fewer and larger parts, of
+    which ``SURE`` are expected to be equal, and no spare ones: none is, with a chance of 1e-13.
     """
+    if percent == 100:  # only equal sets link, and those are one text already
+        return [(1, 1 << 31, 0, NO_SPARE)]
     found, low = [], 1
     while low < 1 << 31:
         high = low * 100 // percent + 1
@@ -94,13 +102,18 @@ def size_classes(percent: int) -> list[tuple[int, int, int, int]]:
         apart = (high - 1 + partner) * (100 - percent) // (100 + percent)
         empty = (apart + 1) * exp(-low / (apart + 1))
         spare = max(2, floor(empty + 3 * sqrt(empty)))
-        found.append((low, partner, apart + 1 + spare if apart else 0, spare))
+        parts = apart + 1 + spare if apart else 0
+        enough = lambda p: p * exp(-apart / p) * (1 - exp(-low / p)) >= SURE
+        fewer = bisect_left(range(1, parts), True, key=enough) + 1
+        found.append((low, partner, min(fewer, parts), NO_SPARE if fewer < parts else spare))
         low = high
     return found
 
 
-def part_keys(hashes: np.ndarray, starts: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
-    """A key for each part of each set, and the number of its set.
+def part_keys(hashes: np.ndarray, starts: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A key for each part of each set, the number of its set, and 1 where the set is a guest.
+
+    A set is cut once as its own size class is, and once, as a guest, as the class before is.
 
     Linked sets that aren't equal share at least one key. Should all parts that two sets
     have in common be empty, they are more than the spare ones. Then the first empty parts
@@ -110,7 +123,7 @@ def part_keys(hashes: np.ndarray, starts: np.ndarray, percent: int = PERCENT) ->
     classes = np.array(size_classes(percent))
     sizes = np.diff(starts)
     own = np.searchsorted(classes[:, 0], sizes, "right") - 1
-    keys, sets = [], []
+    keys, sets, guests = [], [], []
     for step in (0, 1):
         scheme = np.maximum(own - step, 0)
         parts = np.where((own >= step) & (sizes > 0) & (sizes <= classes[scheme, 1]), classes[scheme, 2], 0)
@@ -125,6 +138,7 @@ def part_keys(hashes: np.ndarray, starts: np.ndarray, percent: int = PERCENT) ->
         salt = (scheme[owner] << 32 | part).astype(np.uint64)
         keys.append(mixed(np.add.reduceat(value, first) + mixed(salt)))
         sets.append(owner)
+        guests.append(np.full(len(owner), step))
         missing = parts - np.bincount(owner, minlength=len(sizes))
         for text in np.flatnonzero((parts > 0) & (missing > classes[scheme, 3])):
             spare = int(classes[scheme[text], 3])
@@ -132,15 +146,32 @@ def part_keys(hashes: np.ndarray, starts: np.ndarray, percent: int = PERCENT) ->
             one, two = (empty[i].astype(np.uint64) for i in np.triu_indices(len(empty), 1))
             keys.append(mixed(mixed(one << np.uint64(32) | two) + np.uint64(scheme[text] + 1)))
             sets.append(np.full(len(one), text))
+            guests.append(np.full(len(one), step))
     if not keys:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    return np.concatenate(keys), np.concatenate(sets)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    return np.concatenate(keys), np.concatenate(sets), np.concatenate(guests)
+
+
+def chained(part: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same connections with fewer rows for a part that many nodes have.
+
+    One node stands for all that have a part. The others get a key of their own with it.
+    """
+    order = np.lexsort([node, part])
+    part, node = part[order], node[order]
+    first = np.ones(len(part), bool)
+    first[1:] = part[1:] != part[:-1]
+    head = node[first][np.cumsum(first) - 1]
+    pairs = np.unique(np.stack([head[~first], node[~first]], 1), axis=0)
+    pairs = pairs[pairs[:, 0] != pairs[:, 1]]
+    own = mixed(mixed(pairs[:, 0].view(np.uint64)) + pairs[:, 1].view(np.uint64)).view(np.int64)
+    return np.concatenate([part[first], own, own]), np.concatenate([node[first], pairs[:, 0], pairs[:, 1]])
 
 
 def digests(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A 64-bit digest of each set."""
+    """An even 64-bit digest of each set. The next odd number stands for the set as a guest."""
     sums = np.concatenate([[np.uint64(0)], np.cumsum(mixed(hashes), dtype=np.uint64)])
-    return mixed(sums[starts[1:]] - sums[starts[:-1]] + np.diff(starts).astype(np.uint64)).view(np.int64)
+    return mixed(sums[starts[1:]] - sums[starts[:-1]] + np.diff(starts).astype(np.uint64)).view(np.int64) & ~1
 
 
 def links(hashes: np.ndarray, starts: np.ndarray, percent: int = PERCENT) -> Iterator[tuple[int, np.ndarray]]:
@@ -184,12 +215,13 @@ def links(hashes: np.ndarray, starts: np.ndarray, percent: int = PERCENT) -> Ite
 def search_cell(table: pa.Table, percent: int) -> pa.Table:
     """Links between the sets of a cell: each text's component in it and number of linked documents.
 
+    Only texts of one cluster link, and not two guests, which meet as hosts elsewhere.
     Where a cluster fills several cells, a cell holds two of its blocks (``side`` 0 and 1)
     and looks only between them; side 2 looks within.
     """
     lengths = pc.binary_length(table["hashes"]).to_numpy() // 8
     hashes = np.frombuffer(b"".join(table["hashes"].to_pylist()), np.uint64)
-    side, copies, text = (table[n].to_numpy() for n in ("side", "copies", "text"))
+    side, copies, text, cluster, guest = (table[n].to_numpy() for n in ("side", "copies", "text", "cluster", "guest"))
     parent, linked = np.arange(len(text)), np.zeros(len(text), np.int64)
 
     def top(x: int) -> int:
@@ -198,7 +230,9 @@ def search_cell(table: pa.Table, percent: int) -> pa.Table:
         return x
 
     for one, others in links(hashes, np.concatenate([[0], np.cumsum(lengths)]), percent):
-        others = others[(side[others] == 2) | (side[others] != side[one])]
+        others = others[(cluster[others] == cluster[one]) & (guest[others] + guest[one] < 2) & ((side[others] == 2) | (side[others] != side[one]))]
+        if not len(others):
+            continue
         linked[one] += copies[others].sum()
         linked[others] += copies[one]
         for other in others.tolist():
@@ -234,9 +268,10 @@ def near_duplicate_groups(df: DataFrame, width: int = WORDS, percent: int = PERC
                 hashes, starts = shingle_sets(part.column("text"), width)
                 named = digests(hashes, starts)
                 new = np.array([not (d in seen or seen.add(d)) for d in named.tolist()], bool)
-                key, owner = part_keys(hashes, starts, percent)
+                key, owner, guest = part_keys(hashes, starts, percent)
                 on = new[owner]
-                yield pa.RecordBatch.from_arrays([pa.array(key[on].view(np.int64)), pa.array(named[owner[on]])], ["part", "text"])
+                found = chained(key[on].view(np.int64), named[owner[on]] | guest[on])
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["part", "node"])
 
     def sets():
         def work(batch: pa.RecordBatch) -> dict:
@@ -252,28 +287,31 @@ def near_duplicate_groups(df: DataFrame, width: int = WORDS, percent: int = PERC
         F.min("doc_id").alias("first_id"), F.min("key").alias("key"), F.count("*").alias("copies"), F.first("n_shingles").alias("size")
     )
     # Texts with an equal part, each paired with one before it.
-    grouped = df.select("text").mapInArrow(keys, "part long, text long").repartition("part").sortWithinPartitions("part", "text")
+    grouped = df.select("text").mapInArrow(keys, "part long, node long").repartition("part").sortWithinPartitions("part", "node")
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
-            part, text = (np.concatenate([a, c.to_numpy()]) for a, c in zip(last, batch.columns))
-            on = (part[1:] == part[:-1]) & (text[1:] != text[:-1])
-            pairs = np.unique(np.stack([text[1:][on], text[:-1][on]], 1), axis=0)
+            part, node = (np.concatenate([a, c.to_numpy()]) for a, c in zip(last, batch.columns))
+            on = (part[1:] == part[:-1]) & (node[1:] != node[:-1])
+            pairs = np.unique(np.stack([node[1:][on], node[:-1][on]], 1), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
-            last = part[-1:], text[-1:]
+            last = part[-1:], node[-1:]
 
     clusters = connected_components(grouped.mapInArrow(neighbours, "a long, b long"))
-    clusters = clusters.union(clusters.select("root", "root").distinct()).toDF("text", "cluster")
-    members = cut_lineage(clusters.join(known, "text").select("text", "cluster", "key", "copies", (F.col("size") + TEXT_WEIGHT).alias("weight")))
-    weights = members.groupBy("cluster").agg(F.sum("weight").alias("total"))
+    clusters = clusters.union(clusters.select("root", "root").distinct()).toDF("node", "cluster")
+    guest = F.col("node").bitwiseAND(1)
+    clusters = clusters.select((F.col("node") - guest).alias("text"), guest.alias("guest"), "cluster")
+    members = clusters.join(known, "text").select("text", "guest", "cluster", "key", "copies", (F.col("size") + TEXT_WEIGHT).alias("weight"))
+    members = cut_lineage(members)
+    weights = members.groupBy("cluster").agg(F.sum("weight").alias("total"), F.min("guest").alias("host")).where("host = 0").drop("host")
     cells = max(1, ceil((members.agg(F.sum("weight")).first()[0] or 0) / CELL))
     block = F.pmod(F.xxhash64("text"), F.col("blocks"))
     dealt = members.join(weights.withColumn("blocks", F.ceil(F.col("total") / CELL)), "cluster").withColumn("block", block)
     # A small cluster goes whole to a shared cell, a large one by pairs of its blocks.
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     dealt = dealt.select("*", other.alias("other")).select(
-        "text", "key", "copies",
+        "text", "key", "copies", "cluster", "guest",
         F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(cells))).otherwise(
             F.xxhash64("cluster", F.least("block", "other"), F.greatest("block", "other"))
         ).alias("cell"),

@@ -261,6 +261,21 @@ def test_near_duplicates_equal_brute_force(spark, width, percent):
     assert ngram_join.keep_one_of_each(df, width, percent).count() == len(set(found.values()))
 
 
+def test_large_linked_sets_share_a_part():
+    """Sets of 2,000 hashes that differ as much as linked ones may have a key of the same class in common."""
+    rng = np.random.default_rng(3)
+    for _ in range(200):
+        pool = rng.integers(0, 1 << 63, 2222, np.uint64)
+        one, two = np.unique(pool[:2000]), np.unique(pool[222:])
+        keys, sets, _ = ngram_join.part_keys(np.concatenate([one, two]), np.array([0, len(one), len(one) + len(two)]), 80)
+        assert len(np.intersect1d(keys[sets == 0], keys[sets == 1]))
+
+
+def test_only_equal_texts_link_at_100_percent(spark):
+    df = spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e f"), (3, "a b c d e g")], "doc_id long, text string")
+    assert [r.component_id for r in ngram_join.near_duplicate_groups(df, 2, 100).orderBy("doc_id").collect()] == [1, 1, 3]
+
+
 def test_near_duplicates_of_odd_rows(odd, empty):
     assert ngram_join.near_duplicate_groups(odd).count() == len(ODD_TEXTS) + 1
     assert ngram_join.keep_one_of_each(empty).count() == 0
