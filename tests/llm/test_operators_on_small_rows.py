@@ -265,7 +265,7 @@ def test_large_linked_sets_share_a_part():
     """Sets of 2,000 hashes that differ as much as linked ones may have a key of the same class in common."""
     rng = np.random.default_rng(3)
     for _ in range(200):
-        pool = rng.integers(0, 1 << 63, 2222, np.uint64)
+        pool = rng.integers(0, 2**64 - 1, 2222, np.uint64)
         one, two = np.unique(pool[:2000]), np.unique(pool[222:])
         keys, sets, _ = ngram_join.part_keys(np.concatenate([one, two]), np.array([0, len(one), len(one) + len(two)]), 80)
         assert len(np.intersect1d(keys[sets == 0], keys[sets == 1]))
