@@ -49,6 +49,16 @@ def fresh_schema(spark: SparkSession, prefix: str) -> str:
     return name
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh work folder and read it back.
+
+    Cuts the lineage as :func:`cut_lineage` does, but computes each row only once.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to the shared checkpoint folder and cut its lineage.
 

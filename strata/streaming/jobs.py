@@ -228,6 +228,6 @@ def stream_payloads(spark: SparkSession, landing: str, sink: str, checkpoint: st
     _run(stream.writeStream.foreachBatch(write), checkpoint)
     # Declared schemas also read a sink that no batch has filled.
     return (
-        spark.read.schema(f"fetch_id BIGINT, {REPO_SCHEMA.toDDL()}").parquet(repos),
-        spark.read.schema("fetch_id BIGINT, http_status INT, reason STRING").parquet(bad),
+        spark.read.schema(f"fetch_id BIGINT, {REPO_SCHEMA.toDDL()}").parquet(repos).drop("batch_id"),
+        spark.read.schema("fetch_id BIGINT, http_status INT, reason STRING").parquet(bad).drop("batch_id"),
     )

@@ -19,14 +19,14 @@ def test_flag_only_zero_and_one(spark):
 
 
 def test_mask_keep_last_examples(spark):
-    df = spark.createDataFrame([("sensitive data",), ("ab",), ("a",), ("",), (None,), ("héllo",)], "v string")
+    df = spark.createDataFrame([("patient-number",), ("ab",), ("a",), ("",), (None,), ("héllo",)], "v string")
     got = [r[0] for r in df.select(text.mask_keep_last("v")).collect()]
-    assert got == ["************ta", "ab", "a", "", None, "***lo"]
+    assert got == ["************er", "ab", "a", "", None, "***lo"]
 
 
 def test_stored_mask_function_agrees(spark):
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION mask_probe(x STRING) RETURNS STRING RETURN {text.MASK_KEEP_LAST_SQL}")
-    df = spark.createDataFrame([("sensitive data",), ("ab",), ("x",), (None,)], "v string")
+    df = spark.createDataFrame([("patient-number",), ("ab",), ("x",), (None,)], "v string")
     a = df.select(text.mask_keep_last("v")).collect()
     b = df.selectExpr("mask_probe(v)").collect()
     assert [r[0] for r in a] == [r[0] for r in b]

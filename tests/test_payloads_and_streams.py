@@ -28,6 +28,17 @@ def test_payload_classification(spark):
     assert bad == [(3, "not_array"), (4, "malformed"), (5, "bad_element"), (6, "bad_element")]
 
 
+def test_streamed_payloads_have_the_declared_columns(spark):
+    landing, sink, ckpt = (work_dir(spark, n) for n in ("land", "sink", "ckpt"))
+    # Made-up fetches: one listing and one error.
+    t = dt.datetime(2020, 1, 1)
+    fetches = [(1, "o", t, 200, '[{"name": "a"}]'), (2, "o", t, 404, "{}")]
+    spark.createDataFrame(fetches, jobs.RAW_PAYLOAD_SCHEMA).write.option("timestampFormat", jobs.JSON_TIMESTAMP_FORMAT).json(f"{landing}/a")
+    repos, bad = jobs.stream_payloads(spark, f"{landing}/*", sink, ckpt)
+    assert repos.columns == ["fetch_id", *jobs.REPO_SCHEMA.names] and repos.count() == 1
+    assert bad.columns == ["fetch_id", "http_status", "reason"] and bad.count() == 1
+
+
 def test_file_ingest_resumes_and_counts_each_file_once(spark):
     landing, sink, ckpt = (work_dir(spark, n) for n in ("land", "sink", "ckpt"))
     schema = text_schema(["k", "v"])
@@ -100,7 +111,7 @@ def test_governed_views_follow_the_caller(spark):
     s2 = fresh_schema(spark, "gov")
     publish_governed_readings(spark, readings, s2, outside)
     assert spark.table(f"{s2}.restricted_readings").count() == 3
-    assert spark.sql(f"SELECT {s2}.mask_keep_last('sensitive data')").first()[0] == "************ta"
+    assert spark.sql(f"SELECT {s2}.mask_keep_last('patient-number')").first()[0] == "************er"
     assert spark.table(f"{s2}.object_grants").where("principal = 'analysts'").count() == 5
 
 
