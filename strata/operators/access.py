@@ -25,7 +25,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.graph import reachable
+from strata.operators.graph import reachable, without_dead_ends
 from strata.session import cut_lineage
 
 OBJECT_TYPES = ["TABLE", "VIEW", "FUNCTION"]
@@ -62,11 +62,10 @@ def group_closure(memberships: DataFrame, start: DataFrame | None = None) -> Dat
 
 
 def membership_cycles(memberships: DataFrame) -> DataFrame:
-    """Groups that reach themselves, with the fewest edges on such a cycle."""
-    edges = memberships.select("member", "group_name").distinct()
-    groups = edges.select(F.col("group_name").alias("member")).distinct()
-    nested = edges.join(groups, "member", "left_semi")
-    pairs = reachable(nested, "member", "group_name")
+    """Groups that reach themselves, with the fewest edges on such a cycle.
+
+    Only memberships that may lie on a cycle are followed."""
+    pairs = reachable(without_dead_ends(memberships, "member", "group_name"), "member", "group_name")
     return pairs.where(F.col("member") == F.col("group_name")).select(
         "group_name", F.col("depth").alias("shortest_cycle")
     )

@@ -10,6 +10,7 @@ fixed by the last digit of the member number, so it is stable across runs.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.text import parse_double, parse_int
+from strata.session import stored
 
 KEY = "Loyalty_Number"
 HELD_OUT_DIGITS = ["7", "8", "9"]
@@ -40,15 +42,31 @@ NUMERIC = [
 ]
 
 
+MOST_VALUES = 30  # of a text column that stand for themselves; rarer ones count as "other"
+
+
 @dataclass
 class CancellationScores:
     scores: DataFrame  # (Loyalty_Number, cancel_probability)
     heldout_auc: float
 
 
+def _calendar_year(c: str):
+    """A year from 1 to 9999, else NULL."""
+    return F.when(parse_int(c).between(1, 9999), parse_int(c))
+
+
+def group_rare_values(df: DataFrame, columns: list[str], most: int = MOST_VALUES) -> DataFrame:
+    """Keep the ``most`` frequent values of each text column and call all others "other"."""
+    for c in columns:
+        common = df.groupBy(c).count().orderBy(F.desc("count"), c).limit(most).collect()
+        df = df.withColumn(c, F.when(F.col(c).isin([row[c] for row in common]), F.col(c)).otherwise("other"))
+    return df
+
+
 def member_features(history: DataFrame, activity: DataFrame) -> DataFrame:
     """One row per distinct member: label, hold-out flag and features."""
-    period = parse_int("Year") * 12 + parse_int("Month")
+    period = _calendar_year("Year") * 12 + parse_int("Month")
     act = activity.groupBy(KEY).agg(
         F.count(F.lit(1)).alias("activity_rows"),
         F.count_distinct(period).alias("active_months"),
@@ -62,7 +80,7 @@ def member_features(history: DataFrame, activity: DataFrame) -> DataFrame:
     members = history.groupBy(KEY).agg(
         F.max(F.col("Cancellation_Year").isNotNull().cast("double")).alias("label"),
         *[F.max(c).alias(c) for c in CATEGORICAL],
-        F.max(parse_int("Enrollment_Year") * 12 + parse_int("Enrollment_Month")).alias(
+        F.max(_calendar_year("Enrollment_Year") * 12 + parse_int("Enrollment_Month")).alias(
             "enroll_period"
         ),
         F.max(parse_double("CLV")).alias("clv"),
@@ -80,8 +98,9 @@ def member_features(history: DataFrame, activity: DataFrame) -> DataFrame:
 
 
 def fit_cancellation_model(history: DataFrame, activity: DataFrame, seed: int = 7) -> CancellationScores:
-    """Train on members outside the hold-out set; score every member."""
-    feats = member_features(history, activity).cache()
+    """Train on members outside the hold-out set; score every member and log the held-out figure."""
+    feats = stored(member_features(history, activity), "member-features")
+    feats = group_rare_values(feats, CATEGORICAL)
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL
     ]
@@ -96,5 +115,6 @@ def fit_cancellation_model(history: DataFrame, activity: DataFrame, seed: int =
     auc = BinaryClassificationEvaluator(
         labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC"
     ).evaluate(heldout)
+    logging.getLogger(__name__).info("area under the ROC curve on held-out members: %.4f", auc)
     scores = scored.select(KEY, prob.alias("cancel_probability"))
     return CancellationScores(scores=scores, heldout_auc=float(auc))

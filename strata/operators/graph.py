@@ -68,6 +68,22 @@ def reachable(
     )
 
 
+def without_dead_ends(edges: DataFrame, src: str, dst: str) -> DataFrame:
+    """The distinct edges that may lie on a cycle.
+
+    Edges from a node that nothing leads to, or to one that leads nowhere, are dropped until none is left. That
+    takes no more rounds than the longest chain outside of cycles has edges, and no round is larger than the edges."""
+    left, size = _materialize(edges.select(src, dst).where(F.col(src).isNotNull() & F.col(dst).isNotNull()).distinct())
+    while size:
+        reached = left.select(F.col(dst).alias(src)).distinct()
+        leading = left.select(F.col(src).alias(dst)).distinct()
+        before = size
+        left, size = _materialize(left.join(reached, src, "left_semi").join(leading, dst, "left_semi").select(src, dst))
+        if size == before:
+            break
+    return left
+
+
 def _materialize(df: DataFrame) -> tuple[DataFrame, int]:
     """Checkpoint ``df`` and learn its row count from the same job."""
     obs = Observation()

@@ -98,6 +98,23 @@ def yoy_trend(yearly: DataFrame) -> DataFrame:
     )
 
 
+def retention_cohorts(history: DataFrame) -> DataFrame:
+    """Members who left per enrollment and cancellation year, and the share of the cohort that remained.
+
+    A membership is a distinct member, enrollment and cancellation year. Running totals are taken
+    over the counts, of which a cohort has one per year."""
+    years = ["Enrollment_Year", "Cancellation_Year"]
+    counts = history.select(KEY, *years).where("Enrollment_Year IS NOT NULL").distinct().groupBy(*years).agg(F.count(F.lit(1)).alias("cancelled"))
+    cohort = Window.partitionBy("Enrollment_Year")
+    # Members who never left come first in this order, then the latest to leave.
+    later = cohort.orderBy(F.desc_nulls_first("Cancellation_Year")).rowsBetween(Window.unboundedPreceding, -1)
+    found = counts.withColumns(
+        {"remaining": F.coalesce(F.sum("cancelled").over(later), F.lit(0)), "all": F.sum("cancelled").over(cohort)}
+    )
+    share = (F.col("remaining") / F.col("all") * 100).alias("Retention_Percentage")
+    return found.where("Cancellation_Year IS NOT NULL").select(*years, "cancelled", "remaining", share)
+
+
 def distinct_member_counts(history: DataFrame, activity: DataFrame) -> DataFrame:
     """Distinct members of J per year, by enrollment and by cancellation year."""
     active = history.select(KEY, "Enrollment_Year", "Cancellation_Year").join(

@@ -58,11 +58,43 @@ def avg_item_revenue(baskets: DataFrame) -> DataFrame:
     )
 
 
+def product_sales(baskets: DataFrame) -> DataFrame:
+    """``item_id, orders, units, revenue_usd`` per product; rows of one ``order_id`` are copies.
+
+    Each order is summed per product first, so that it counts once however often it holds one."""
+    orders = baskets.select("order_id", "items").dropDuplicates(["order_id"])
+    units = orders.select("order_id", F.explode("items").alias("unit")).where("unit IS NOT NULL")
+    per_order = units.groupBy("order_id", F.col("unit.item_id").alias("item_id")).agg(
+        F.count(F.lit(1)).alias("units"), F.sum("unit.item_revenue_in_usd").alias("revenue")
+    )
+    return per_order.groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue_usd")
+    )
+
+
+def items_bought_together(baskets: DataFrame, block: int = 500) -> DataFrame:
+    """``item_a, item_b, orders``: how many orders hold both products, ``item_a`` sorting first.
+
+    An order's products are paired by blocks of ``block``. The blocks are what is shuffled: that drops
+    copies of an order and deals out the work of a very large one. Pairs are summed before their shuffle."""
+    ids = F.transform("items", lambda i: i["item_id"])
+    ids = F.array_sort(F.array_distinct(F.filter(ids, lambda i: i.isNotNull())))
+    orders = baskets.select("order_id", ids.alias("ids")).where(F.size("ids") > 1)
+    last = F.floor((F.size("ids") - 1) / block).cast("int")
+    blocks = orders.select("*", F.explode(F.sequence(F.lit(0), last)).alias("i")).select("*", F.explode(F.sequence("i", last)).alias("j"))
+    part = lambda k: F.slice("ids", F.col(k) * block + 1, F.lit(block))
+    blocks = blocks.select("order_id", "i", "j", part("i").alias("one"), part("j").alias("two")).distinct()
+    pairs = blocks.select(F.explode("one").alias("item_a"), "two").select("item_a", F.explode("two").alias("item_b"))
+    return pairs.where("item_a < item_b").groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("orders"))
+
+
 def store_and_check_flags(spark: SparkSession, baskets: DataFrame, table: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Write the flags table, check it against the source, and total its flags.
 
     Expected values (row count and flag totals) come from one aggregation over
     the source; the actual ones from one aggregation over the stored table.
+    The report and the totals are stored beside the flags, as ``<table>_check`` and
+    ``<table>_totals``; a check that isn't ok then raises.
     Returns ``(stored flags, check report, flag totals)``."""
     stored = replace_table(product_flags(baskets), table, "Orders flagged by product type", {"quality": "gold"})
     expected = product_flags(baskets).agg(
@@ -77,7 +109,11 @@ def store_and_check_flags(spark: SparkSession, baskets: DataFrame, table: str) -
         expected["rows"],
         {"mattress": expected["mattress"], "pillow": expected["pillow"]},
     )
-    return stored, check, flag_totals(stored)
+    check = replace_table(check, f"{table}_check", "Checks of the flags table")
+    totals = replace_table(flag_totals(stored), f"{table}_totals", "Orders per product type")
+    if broken := [row.check_name for row in check.where("NOT ok").collect()]:
+        raise ValueError(f"{table} fails {', '.join(broken)}")
+    return stored, check, totals
 
 
 # -- entry points -----------------------------------------------------------
@@ -103,6 +139,14 @@ def product_flag_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return flag_totals(product_flags(_baskets(spark, source_dir)))
 
 
+def sales_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    return product_sales(_baskets(spark, source_dir))
+
+
+def product_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return items_bought_together(_baskets(spark, source_dir))
+
+
 def king_items_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return king_items(_baskets(spark, source_dir))
 
@@ -145,6 +189,18 @@ SELECT order_id, CAST(len({_PRICED}) AS INTEGER) AS priced_items,
                              lambda a, b: a + b) / len({_PRICED}) END AS avg_item_revenue
 FROM order_baskets
 """
+_UNITS = """units AS (SELECT order_id, unnest(items) AS unit FROM (SELECT order_id, any_value(items) AS items FROM order_baskets GROUP BY 1))"""
+PRODUCT_SALES_SQL = f"""
+WITH {_UNITS}
+SELECT unit.item_id AS item_id, count(DISTINCT order_id) AS orders, count(*) AS units,
+       sum(unit.item_revenue_in_usd) AS revenue_usd
+FROM units WHERE unit IS NOT NULL GROUP BY 1
+"""
+ITEMS_BOUGHT_TOGETHER_SQL = f"""
+WITH {_UNITS}, o AS (SELECT DISTINCT order_id, unit.item_id AS item FROM units WHERE unit.item_id IS NOT NULL)
+SELECT a.item AS item_a, b.item AS item_b, count(*) AS orders
+FROM o a JOIN o b ON a.order_id = b.order_id AND a.item < b.item GROUP BY 1, 2
+"""
 PRODUCT_FLAGS_TABLE_CHECK_SQL = f"""
 WITH t AS (SELECT count(*) AS n, count(*) FILTER (WHERE mattress) AS m, count(*) FILTER (WHERE pillow) AS p
            FROM ({PRODUCT_FLAGS_SQL}))

@@ -73,6 +73,10 @@ def loyalty_distinct_member_counts(spark: SparkSession, source_dir: str) -> Data
     return trends.distinct_member_counts(*_tables(spark, source_dir))
 
 
+def loyalty_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.retention_cohorts(read_table(spark, source_dir, "loyalty_history"))
+
+
 def loyalty_monthly_yoy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Change of member activity against the month and the year before, stored by month."""
     changes = trends.monthly_changes(*_tables(spark, source_dir))
@@ -134,6 +138,14 @@ WINDOW we AS (ORDER BY Enrollment_Year NULLS FIRST, Cancellation_Year NULLS FIRS
        wc AS (ORDER BY Cancellation_Year NULLS FIRST, Enrollment_Year NULLS FIRST,
                        Total_Cancellations NULLS FIRST, Total_Enrollments NULLS FIRST)
 """
+RETENTION_COHORTS_SQL = """
+WITH m AS (SELECT DISTINCT Loyalty_Number, Enrollment_Year AS e, Cancellation_Year AS c FROM loyalty_history WHERE Enrollment_Year IS NOT NULL),
+k AS (SELECT e, c, count(*) AS cancelled FROM m WHERE c IS NOT NULL GROUP BY 1, 2)
+SELECT e AS Enrollment_Year, c AS Cancellation_Year, cancelled,
+       (SELECT count(*) FROM m WHERE m.e = k.e AND (m.c IS NULL OR m.c > k.c)) AS remaining,
+       (SELECT count(*) FILTER (WHERE m.c IS NULL OR m.c > k.c) / count(*) * 100 FROM m WHERE m.e = k.e) AS Retention_Percentage
+FROM k
+"""
 DISTINCT_MEMBER_COUNTS_SQL = f"""
 WITH j AS (SELECT DISTINCT h.Loyalty_Number, h.Enrollment_Year, h.Cancellation_Year FROM {_J}),
 e AS (SELECT Enrollment_Year AS year, count(DISTINCT Loyalty_Number) AS n FROM j

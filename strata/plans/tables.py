@@ -46,8 +46,11 @@ def replace_table(
 
     With ``partition_by`` the rows are first rebalanced on the partition
     columns, so each partition gets few files while adaptive execution splits
-    a partition value that holds most of the rows across several tasks."""
-    writer_df = df.hint("rebalance", *partition_by) if partition_by else df
+    a partition value that holds most of the rows across several tasks. Folder names
+    can't tell empty text from NULL, so empty text in a partition column stops the write."""
+    texts = [c for c, kind in df.dtypes if kind == "string" and c in (partition_by or [])]
+    told = {c: F.when(F.col(f"`{c}`") == "", F.raise_error(F.lit(f"empty text in partition column {c}"))).otherwise(F.col(f"`{c}`")) for c in texts}
+    writer_df = df.withColumns(told).hint("rebalance", *partition_by) if partition_by else df
     writer = writer_df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -120,6 +123,20 @@ def register_external(df: DataFrame, folder: str, table: str, fmt: str = "parque
     return spark.table(table)
 
 
+def expose_external(spark: SparkSession, source: str, target: str) -> None:
+    """Make ``target`` an external table over the files of external table ``source``,
+    with its columns, options and comment. Another external ``target`` is replaced."""
+    location = describe_detail(spark, source)["Location"]
+    if spark.catalog.tableExists(target):
+        if (describe_detail(spark, target).get("Type") or "").upper() != "EXTERNAL":
+            raise ValueError(f"{target} is not an external table")
+        spark.sql(f"DROP TABLE {target}")
+    spark.sql(f"CREATE TABLE {target} LIKE {source} LOCATION {_quote(location)}")
+    if partition_columns(spark, target):
+        spark.catalog.recoverPartitions(target)
+    set_table_metadata(spark, target, table_comment(spark, source))
+
+
 def migrate_in_place(spark: SparkSession, source_schema: str, target_schema: str) -> DataFrame:
     """Expose each external table of ``source_schema`` under the same name in
     ``target_schema`` over the same files, with its columns and options; refuse managed
@@ -138,14 +155,10 @@ def migrate_in_place(spark: SparkSession, source_schema: str, target_schema: str
             results.append((t.name, "MANAGED", "REFUSED", None))
             continue
         target = f"{target_schema}.{t.name}"
-        if spark.catalog.tableExists(target):
-            if (describe_detail(spark, target).get("Type") or "").upper() != "EXTERNAL":
-                results.append((t.name, "EXTERNAL", "REFUSED", None))
-                continue
-            spark.sql(f"DROP TABLE {target}")
-        spark.sql(f"CREATE TABLE {target} LIKE {name} LOCATION '{detail['Location']}'")
-        if partition_columns(spark, target):
-            spark.catalog.recoverPartitions(target)
+        if spark.catalog.tableExists(target) and (describe_detail(spark, target).get("Type") or "").upper() != "EXTERNAL":
+            results.append((t.name, "EXTERNAL", "REFUSED", None))
+            continue
+        expose_external(spark, name, target)
         results.append((t.name, "EXTERNAL", "REGISTERED", spark.table(target).count()))
     return spark.createDataFrame(
         results, "source_table string, table_type string, outcome string, target_rows bigint"

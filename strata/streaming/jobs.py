@@ -27,6 +27,8 @@ READINGS_SCHEMA = T.StructType(
         T.StructField("arrived_at", T.TimestampType()),
     ]
 )
+# Readings of devices with clocks of their own, numbered beyond the INT range.
+UNSYNCED_SCHEMA = T.StructType([T.StructField("device_id", T.LongType()), *READINGS_SCHEMA.fields[1:]])
 READING_KEY = ["device_id", "mrn", "name", "time", "heartrate"]
 
 
@@ -187,6 +189,49 @@ def stream_watermarked_hourly_mean(
     return read_sink(spark, sink)
 
 
+def split_future_readings(
+    spark: SparkSession, landing: str, sink: str, checkpoint: str, lateness: str = "3 days"
+) -> tuple[DataFrame, DataFrame]:
+    """Set readings aside whose device time lies after their arrival, and take hourly means of the others.
+
+    A clock that runs ahead would move the watermark and close the hours of all other devices, so its
+    readings are parted off before the watermark is set. Both tables keep their own progress.
+    Returns ``(future-dated readings, hourly means of closed hours)``."""
+    ahead = F.coalesce(F.col("time") > F.col("arrived_at"), F.lit(False))
+    stream = read_landing(spark, landing, "json", UNSYNCED_SCHEMA)
+    ingest_to_parquet(stream.where(ahead), f"{sink}/future", f"{checkpoint}/future")
+    hour = F.window("time", "1 hour").alias("hour")
+    means = stream.where(~ahead).withWatermark("time", lateness).groupBy("device_id", hour).agg(F.avg("heartrate").alias("avg_heartrate"))
+    means = means.select("device_id", F.col("hour.start").alias("window_start"), "avg_heartrate")
+    ingest_to_parquet(means, f"{sink}/hourly", f"{checkpoint}/hourly")
+    return read_sink(spark, f"{sink}/future", UNSYNCED_SCHEMA), read_sink(spark, f"{sink}/hourly", means.schema)
+
+
+def latest_heartrates(spark: SparkSession, landing: str, sink: str, checkpoint: str) -> DataFrame:
+    """One row per record number with its latest heart rate, however readings arrive.
+
+    Each micro-batch is merged into the stored rows and written to the other of two folders, so a
+    batch that is repeated after a stop starts from the same rows. Stored data grows with the patients. Readings
+    of one time count by their first arrival, then the smallest device, then the smallest heart rate."""
+    values = ["time", "heartrate", "device_id", "arrived_at"]
+    schema = "mrn STRING, time TIMESTAMP, heartrate DOUBLE, device_id INT, arrived_at TIMESTAMP, batch_id BIGINT"
+    order = [-F.unix_micros("time"), F.col("arrived_at"), F.col("device_id").isNull(), F.col("device_id"), F.col("heartrate")]
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where("mrn IS NOT NULL AND heartrate IS NOT NULL").select("mrn", *values)
+        if batch_id:
+            before = batch.sparkSession.read.schema(schema).parquet(f"{sink}/{(batch_id - 1) % 2}")
+            rows = rows.unionByName(before.select("mrn", *values))
+        best = rows.groupBy("mrn").agg(F.min_by(F.struct(*values), F.struct(*order)).alias("best"))
+        best.select("mrn", "best.*", F.lit(batch_id).cast("long").alias("batch_id")).write.mode("overwrite").parquet(f"{sink}/{batch_id % 2}")
+
+    _run(read_landing(spark, landing, "json", READINGS_SCHEMA).writeStream.foreachBatch(merge), checkpoint)
+    # The first batch fills folder 0 alone; later the folder with the higher batch number is current.
+    stored = spark.read.schema(schema).option("basePath", sink).parquet(f"{sink}/*")
+    last = stored.agg(F.max("batch_id")).first()[0]
+    return stored.where(F.col("batch_id") == last).select("mrn", *values)
+
+
 ACTIVITY_TEXT_COLUMNS = [
     "Loyalty_Number", "Year", "Month", "Flights_Booked", "Flights_with_Companions", "Total_Flights",
     "Distance", "Points_Accumulated", "Points_Redeemed", "Dollar_Cost_Points_Redeemed",

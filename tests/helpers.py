@@ -7,7 +7,7 @@ import duckdb
 from pyspark.sql import Row
 
 TABLES = [
-    "movies_raw", "loyalty_history", "flight_activity", "heart_readings", "order_baskets",
+    "movies_raw", "loyalty_history", "flight_activity", "heart_readings", "unsynced_readings", "order_baskets",
     "repo_payloads", "memberships", "securables", "view_uses", "grant_log",
     "storage_locations", "lake_files",
 ]
