@@ -27,6 +27,7 @@ from strata.llm.batches import filled, runs, slices, split_words
 from strata.llm.ngram_join import mixed, word_hashes
 from strata.session import read_table
 
+SLICE = 1 << 20  # bytes of text that are searched at a time
 MIN_WORDS = 8  # shorter items are everyday phrases, for which no document is dropped
 EDITS = 0.15  # of an item's words may differ
 RECALL = 0.99  # of copies with all of those edits
@@ -276,7 +277,7 @@ def find_passages(df: DataFrame, benchmark: DataFrame, edits: float = EDITS) ->
     def found_with(shared: Broadcast) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for part in slices(batch):
+                for part in slices(batch, size=SLICE):
                     rows = find_in(shared.value, part.column("text"), edits)
                     text, item, *rest = map(list, zip(*rows)) if rows else ([],) * 5
                     ids = part.column("doc_id").take(pa.array(text, pa.int64()))
@@ -294,7 +295,7 @@ def drop_contaminated(df: DataFrame, benchmark: DataFrame, edits: float = EDITS)
     def clean_of(df: DataFrame, shared: Broadcast) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for part in slices(batch):
+                for part in slices(batch, size=SLICE):
                     clean = np.ones(len(part), bool)
                     clean[[row[0] for row in find_in(shared.value, part.column("text"), edits)]] = False
                     yield part.filter(pa.array(clean))

@@ -25,7 +25,7 @@ from strata.llm.word_ids import WordIds
 from strata.session import read_table, work_dir
 
 END_ID = 1
-SEGMENT_IDS = 6_000_000
+SEGMENT_IDS = 4_000_000
 WORDS_AT_ONCE = 1000
 SEGMENT = "part int, segment int, n_ids long, doc_ids array<bigint>, lengths array<bigint>, chunks array<binary>"
 
@@ -46,7 +46,8 @@ def library_encoder(tokenizer: str) -> WordIds:
     def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         groups = [words[k : k + WORDS_AT_ONCE] for k in range(0, len(words), WORDS_AT_ONCE)]
         ids, lengths = [], []
-        for group, found in zip(groups, model.encode_batch(groups, is_pretokenized=True, add_special_tokens=False)):
+        for group in groups:  # one at a time, since the library's results take far more memory than the ids
+            found = model.encode(group, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(found.ids, np.uint32))
             lengths.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(group)))
         return np.concatenate(ids), np.concatenate(lengths)

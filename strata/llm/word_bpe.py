@@ -14,7 +14,8 @@ import os
 import tempfile
 import unicodedata
 from collections.abc import Sequence
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END = "</w>"
 # The tokenizer's own split of a text: English endings, letters, single digits, other signs.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+"
+LONG = 256  # bytes of a piece that is merged by itself
 
 
 def byte_signs() -> list[str]:
@@ -158,11 +160,37 @@ class WordBpe:
         at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
         return np.where((self.pairs[at] == key) & (left >= 0), self.rank[at], len(self.merged))
 
+    @cached_property
+    def rank_of(self) -> dict[int, int]:
+        return dict(zip(self.pairs.tolist(), self.rank.tolist()))
+
+    def merge_long(self, symbols: np.ndarray) -> np.ndarray:
+        """The ids of one long piece: the same joins in the same order as in :meth:`merge`, taken from a heap."""
+        size, ranks = len(symbols), self.ranks(symbols[:-1], symbols[1:])
+        at = np.flatnonzero(ranks < len(self.merged))
+        heap = list(zip(ranks[at].tolist(), at.tolist()))
+        heapify(heap)
+        ids, after, before = symbols.tolist(), list(range(1, size + 1)), list(range(-1, size - 1))
+        while heap:
+            rank, left = heappop(heap)
+            right = after[left]
+            if ids[left] < 0 or right == size or self.rank_of.get(ids[left] << 32 | ids[right]) != rank:
+                continue  # one of the two has been joined since
+            ids[left], ids[right] = int(self.merged[rank]), -1
+            after[left] = end = after[right]
+            if end < size:
+                before[end] = left
+            for one, two in ((before[left], left), (left, end)):
+                if one >= 0 and two < size and (found := self.rank_of.get(ids[one] << 32 | ids[two])) is not None:
+                    heappush(heap, (found, one))
+        found = np.array(ids)
+        return found[found >= 0]
+
     def merge(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces in one array, and how many each has.
 
         In each round every piece joins its leftmost pair of the lowest rank, until
-        none has such a pair. Pieces of like length go together.
+        none has such a pair. Pieces of like length go together, and long ones alone.
         """
         lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
         starts = np.cumsum(lengths) - lengths
@@ -171,8 +199,13 @@ class WordBpe:
         symbols[starts + lengths - 1] = self.last[text[starts + lengths - 1]]
         order = np.argsort(lengths, kind="stable")
         counts = np.zeros(len(pieces), np.int64)
-        for k in range(0, len(order), 4096):
-            rows = order[k : k + 4096]
+        short = int(np.searchsorted(lengths[order], LONG))
+        for piece in order[short:].tolist():
+            ids = self.merge_long(symbols[starts[piece] : starts[piece] + lengths[piece]])
+            counts[piece] = len(ids)
+            symbols[starts[piece] : starts[piece] + len(ids)] = ids
+        for k in range(0, short, 4096):
+            rows = order[k : min(k + 4096, short)]
             width = int(lengths[rows[-1]])
             ids = np.full((len(rows), width + 1), -1)
             inside = np.arange(width + 1) < lengths[rows, None]

@@ -9,7 +9,7 @@ import pyarrow as pa
 
 from strata.llm.batches import runs, split_words
 
-KEPT_WORDS = 400_000
+KEPT_WORDS = 250_000
 
 
 class WordIds:

@@ -125,6 +125,23 @@ def test_word_bpe_equals_the_library(odd, empty):
     assert word_bpe.encode_and_decode(empty, word_bpe.tokenizer_text()).count() == 0
 
 
+def test_very_long_words_get_the_librarys_ids():
+    """A word of 300,000 letters and shorter ones beside thousands of rare words, with a lexicon."""
+    rng = random.Random(8)
+    letters = lambda n: "".join(rng.choice("etaoinshrdlu") for _ in range(n))
+    words = [letters(300_000), "ab" * 500, "a" * 257, *(letters(rng.randint(1, 300)) for _ in range(4500))]
+    text = word_bpe.tokenizer_text()
+    known = ["of", "the"]
+    lexicon = word_bpe.compile_lexicon([w.encode() for w in known], *word_bpe.WordBpe(text).encode(known))
+    ids, counts = word_bpe.WordBpe(text, lexicon).encode([*known, *words])
+    from tokenizers import Tokenizer
+
+    model = Tokenizer.from_str(text)
+    model.no_truncation()
+    expected = model.encode([*known, *words], is_pretokenized=True, add_special_tokens=False)
+    assert ids.tolist() == expected.ids and counts.tolist() == np.bincount(expected.word_ids).tolist()
+
+
 def test_lexicon_numbers_words():
     words = sorted({w.encode() for w in ["a", "ab", "abc", "b", "bc", "talking", "walking", "walked"]})
     lexicon = word_bpe.Lexicon(word_bpe.compile_lexicon(words, np.arange(len(words)), np.ones(len(words), np.int64)))
