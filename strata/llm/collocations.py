@@ -27,8 +27,8 @@ from strata.session import read_table, stored
 MIN_COUNT = 10
 TOP = 2000
 COVERED = 50  # percent of a phrase's occurrences in a longer phrase that make it a mere part
-SHARD_TEXT = 8 << 20
-RANGE_TEXT = 8 << 20
+SHARD_TEXT = 4 << 20
+RANGE_TEXT = 16 << 20
 SHARD = "range long, names binary, pairs binary, triples binary, langs array<string>, words array<string>, counts array<long>"
 ARCS = "lang string, word string, one long, two long, three long, n long, lead long"
 
