@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.functions.text import parse_double
+
 KEY = "Loyalty_Number"
 ACTIVITY_COLUMNS = ["Points_Accumulated", "Year", "Month"]
 
@@ -115,6 +117,20 @@ def retention_cohorts(history: DataFrame) -> DataFrame:
     return found.where("Cancellation_Year IS NOT NULL").select(*years, "cancelled", "remaining", share)
 
 
+def points_statement(activity: DataFrame) -> DataFrame:
+    """``(member, Year, Month, points_earned, points_redeemed, balance)``, with the balance carried on.
+
+    Points that aren't numbers count as none; rows without a calendar month are left out. The
+    running balance is taken over months, so a member with many rows is a short list by then."""
+    total = lambda c: F.coalesce(F.sum(parse_double(c)), F.lit(0.0))
+    dated = activity.withColumns({"Year": _calendar_number("Year", 9999), "Month": _calendar_number("Month", 12)})
+    months = dated.where("Year IS NOT NULL AND Month IS NOT NULL").groupBy(KEY, "Year", "Month").agg(
+        total("Points_Accumulated").alias("points_earned"), total("Points_Redeemed").alias("points_redeemed")
+    )
+    so_far = Window.partitionBy(KEY).orderBy("Year", "Month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return months.withColumn("balance", F.sum(F.col("points_earned") - F.col("points_redeemed")).over(so_far))
+
+
 def distinct_member_counts(history: DataFrame, activity: DataFrame) -> DataFrame:
     """Distinct members of J per year, by enrollment and by cancellation year."""
     active = history.select(KEY, "Enrollment_Year", "Cancellation_Year").join(

@@ -12,7 +12,12 @@ from strata.operators import sketches, trends
 from strata.operators.churn import fit_cancellation_model
 from strata.plans.tables import create_table_once, replace_table
 from strata.session import fresh_schema, read_table
-from strata.sources.files import read_header_csv
+from strata.sources.files import csv_layouts, read_csv_by_name, read_header_csv
+
+HISTORY_COLUMNS = [
+    "Loyalty_Number", "Country", "Province", "City", "Postal_Code", "Gender", "Education", "Salary", "Marital_Status",
+    "Loyalty_Card", "CLV", "Enrollment_Type", "Enrollment_Year", "Enrollment_Month", "Cancellation_Year", "Cancellation_Month",
+]
 
 
 def _tables(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -20,12 +25,12 @@ def _tables(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]
 
 
 def build_loyalty_pipeline(
-    spark: SparkSession, history_csv: str, activity_csv: str, schema: str
+    spark: SparkSession, history_csv: str, activity_csv: str, schema: str, line_breaks: bool = True
 ) -> DataFrame:
     """Bronze tables from both header CSVs, and the silver table of yearly
     enrollment and cancellation totals aligned by year. Returns silver."""
-    history = read_header_csv(spark, history_csv)
-    activity = read_header_csv(spark, activity_csv)
+    history = read_header_csv(spark, history_csv, line_breaks=line_breaks)
+    activity = read_header_csv(spark, activity_csv, line_breaks=line_breaks)
     hb = replace_table(history, f"{schema}.loyalty_history_bronze", "Member history as loaded", {"quality": "bronze"})
     ab = replace_table(activity, f"{schema}.flight_activity_bronze", "Flight activity as loaded", {"quality": "bronze"})
     return replace_table(
@@ -36,6 +41,15 @@ def build_loyalty_pipeline(
     )
 
 
+def load_member_files(spark: SparkSession, folder: str, table: str, line_breaks: bool = True) -> DataFrame:
+    """Store member CSV files of any column order as one bronze table, matching columns by name.
+
+    A column that a file lacks is NULL in its rows. A header that repeats a name stops the
+    job before anything is written."""
+    rows = read_csv_by_name(spark, csv_layouts(spark, folder), HISTORY_COLUMNS, line_breaks)
+    return replace_table(rows, table, "Member history as loaded", {"quality": "bronze"})
+
+
 def store_member_activity(history: DataFrame, activity: DataFrame, table: str) -> DataFrame:
     """Store the joined rows partitioned by activity ``Year`` and read them back
     by column name (the partition column keeps its text type)."""
@@ -77,6 +91,10 @@ def loyalty_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame
     return trends.retention_cohorts(read_table(spark, source_dir, "loyalty_history"))
 
 
+def loyalty_points_statement(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.points_statement(read_table(spark, source_dir, "flight_activity"))
+
+
 def loyalty_monthly_yoy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Change of member activity against the month and the year before, stored by month."""
     changes = trends.monthly_changes(*_tables(spark, source_dir))
@@ -146,6 +164,20 @@ SELECT e AS Enrollment_Year, c AS Cancellation_Year, cancelled,
        (SELECT count(*) FILTER (WHERE m.c IS NULL OR m.c > k.c) / count(*) * 100 FROM m WHERE m.e = k.e) AS Retention_Percentage
 FROM k
 """
+POINTS_STATEMENT_SQL = r"""
+WITH p AS (
+  SELECT Loyalty_Number, TRY_CAST(regexp_extract(Year, '^ *([0-9]+) *$', 1) AS INTEGER) AS Year,
+         TRY_CAST(regexp_extract(Month, '^ *([0-9]+) *$', 1) AS INTEGER) AS Month,
+         TRY_CAST(Points_Accumulated AS DOUBLE) AS e, TRY_CAST(Points_Redeemed AS DOUBLE) AS r
+  FROM flight_activity),
+m AS (
+  SELECT Loyalty_Number, Year, Month, coalesce(sum(e) FILTER (WHERE isfinite(e)), 0) AS points_earned,
+         coalesce(sum(r) FILTER (WHERE isfinite(r)), 0) AS points_redeemed
+  FROM p WHERE Year BETWEEN 1 AND 9999 AND Month BETWEEN 1 AND 12 GROUP BY 1, 2, 3)
+SELECT *, (SELECT sum(b.points_earned - b.points_redeemed) FROM m b
+           WHERE b.Loyalty_Number IS NOT DISTINCT FROM m.Loyalty_Number AND (b.Year, b.Month) <= (m.Year, m.Month)) AS balance
+FROM m
+"""
 DISTINCT_MEMBER_COUNTS_SQL = f"""
 WITH j AS (SELECT DISTINCT h.Loyalty_Number, h.Enrollment_Year, h.Cancellation_Year FROM {_J}),
 e AS (SELECT Enrollment_Year AS year, count(DISTINCT Loyalty_Number) AS n FROM j

@@ -88,12 +88,13 @@ def rating_expectations(silver: DataFrame) -> DataFrame:
     return expectation_report(silver, EXPECTATIONS)
 
 
-def build_movies_medallion(spark: SparkSession, source: str, schema: str) -> DataFrame:
+def build_movies_medallion(spark: SparkSession, source: str, schema: str, line_breaks: bool = True) -> DataFrame:
     """Bronze, 14-column silver and two gold tables in ``schema``.
 
-    ``source`` is a folder (or glob) of header CSV files. A rerun replaces all
+    ``source`` is a folder (or glob) of header CSV files; ``line_breaks=False`` lets many
+    tasks share a large file without line breaks inside fields. A rerun replaces all
     four tables. Returns the silver table."""
-    raw = read_header_csv(spark, source, RAW_SCHEMA)
+    raw = read_header_csv(spark, source, RAW_SCHEMA, line_breaks)
     replace_table(raw, f"{schema}.movies_bronze", "Raw movie rows as text", {"quality": "bronze"})
     silver = replace_table(
         clean_movies(spark.table(f"{schema}.movies_bronze")),
@@ -110,13 +111,15 @@ def build_movies_medallion(spark: SparkSession, source: str, schema: str) -> Dat
     return spark.table(f"{schema}.movies_silver")
 
 
-def build_movies_medallion_checked(spark: SparkSession, source: str, schema: str) -> tuple[DataFrame, DataFrame]:
+def build_movies_medallion_checked(
+    spark: SparkSession, source: str, schema: str, line_breaks: bool = True
+) -> tuple[DataFrame, DataFrame]:
     """Declared-dataset variant: 12-column silver, a comment on every table and
     the rating expectation counted while silver is written (failing rows stay).
 
     Returns ``(silver table, expectation report)``; the report is also stored
     as ``movies_expectations``."""
-    raw = read_header_csv(spark, source, RAW_SCHEMA)
+    raw = read_header_csv(spark, source, RAW_SCHEMA, line_breaks)
     replace_table(raw, f"{schema}.movies_bronze", "Raw movie rows as text", {"quality": "bronze"})
     silver_rows, obs = observe_expectations(
         clean_movies_checked(spark.table(f"{schema}.movies_bronze")), EXPECTATIONS, "movies_silver"

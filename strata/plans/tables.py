@@ -137,6 +137,15 @@ def expose_external(spark: SparkSession, source: str, target: str) -> None:
     set_table_metadata(spark, target, table_comment(spark, source))
 
 
+def point_table(spark: SparkSession, source: str, target: str) -> None:
+    """Let external table ``target`` show the files of ``source``, by one change of the catalog.
+
+    Readers of ``target`` get its old or its new rows, whole, while the old files exist."""
+    location = describe_detail(spark, source)["Location"]
+    spark.sql(f"ALTER TABLE {target} SET LOCATION {_quote(location)}")
+    spark.catalog.refreshTable(target)
+
+
 def migrate_in_place(spark: SparkSession, source_schema: str, target_schema: str) -> DataFrame:
     """Expose each external table of ``source_schema`` under the same name in
     ``target_schema`` over the same files, with its columns and options; refuse managed

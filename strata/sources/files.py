@@ -7,6 +7,14 @@ fields holding commas, quotes or line breaks survive a write and a re-read.
 
 from __future__ import annotations
 
+import csv
+import io
+import re
+from collections.abc import Iterator
+from functools import reduce
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,7 +48,7 @@ def text_schema(columns: list[str]) -> T.StructType:
 
 
 def read_header_csv(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, line_breaks: bool = True
+    spark: SparkSession, path: str | list[str], schema: T.StructType | None = None, line_breaks: bool = True
 ) -> DataFrame:
     """Read header CSV as text; with ``schema`` the names and order are fixed.
 
@@ -53,6 +61,51 @@ def read_header_csv(
     return restore_empty_text(reader.csv(path))
 
 
+def read_header(uri: str) -> list[str]:
+    """The first record of a CSV file, which may be compressed; empty for an empty file."""
+    local = re.sub(r"^file:/+", "/", uri)
+    system, path = (fs.LocalFileSystem(), local) if local.startswith("/") else fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+    with system.open_input_stream(path) as raw, io.TextIOWrapper(raw, "utf-8-sig", newline="") as text:
+        return next(csv.reader(text), [])
+
+
+def csv_layouts(spark: SparkSession, folder: str) -> dict[tuple[str, ...], list[str]]:
+    """The files of a folder by their header. Tasks read the headers, and no more than those.
+
+    A header that repeats a name raises. Empty files are left out."""
+
+    def headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            paths = batch.column("path").to_pylist()
+            yield pa.RecordBatch.from_pydict({"path": paths, "header": pa.array([read_header(p) for p in paths], pa.list_(pa.string()))})
+
+    files = spark.read.format("binaryFile").load(folder).select("path")
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for path, header in files.mapInArrow(headers, "path string, header array<string>").toLocalIterator():
+        if repeated := sorted({name for name in header if header.count(name) > 1}):
+            raise ValueError(f"{path} repeats the columns {repeated}")
+        if header:
+            layouts.setdefault(tuple(header), []).append(path)
+    return layouts
+
+
+def read_csv_by_name(
+    spark: SparkSession, layouts: dict[tuple[str, ...], list[str]], columns: list[str], line_breaks: bool = True
+) -> DataFrame:
+    """Read files whose columns differ in order and number, as :func:`csv_layouts` found them.
+
+    Every value goes to the column that its own file's header names. A column that a file
+    lacks is NULL in its rows, and those that ``columns`` doesn't name are left out.
+    """
+    parts = []
+    for header, paths in layouts.items():
+        by_place = read_header_csv(spark, paths, text_schema([f"c{i}" for i in range(len(header))]), line_breaks)
+        parts.append(by_place.select(*(
+            (F.col(f"c{header.index(c)}") if c in header else F.lit(None).cast("string")).alias(c) for c in columns
+        )))
+    return reduce(DataFrame.union, parts) if parts else spark.createDataFrame([], text_schema(columns))
+
+
 def write_header_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``df`` as header CSV, replacing the folder's contents by default.
 
