@@ -10,6 +10,7 @@ known by 64-bit hashes, and in pairs by the upper halves of those.
 from __future__ import annotations
 
 import math
+import resource
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -27,9 +28,20 @@ from strata.session import read_table, work_dir
 RANGE_BYTES = 12 << 20  # of text for each range of hashes, about
 HELD_PAIRS = 6_000_000  # pairs that a task counts before it packs them
 HALF = np.uint64(32)
+COUNTED = {"words": "<u8", "counts": "<u4"}
+FILES = {
+    "words": COUNTED, "follows": COUNTED,
+    "pairs": {"pairs": "<u8", "contexts": "<u8", "totals": "<u8", "counts": "<u4", "once": "<u4", "twice": "<u4", "more": "<u4"},
+}
 START, END = np.uint64(0x51_7CC1B727220A95), np.uint64(0xA4_093822299F31D0)
 
 
+def most_open() -> int:
+    """How many files a worker may keep mapped: a quarter of its limit, and less than half the usual limit of mappings."""
+    limit = resource.getrlimit(resource.RLIMIT_NOFILE)[0]
+    return min(limit // 4 if limit > 0 else 30_000, 30_000)
+
+
 def sum_counts(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct keys and the sum of their counts."""
     order = np.argsort(keys)
@@ -101,41 +113,49 @@ def discounts(row: dict) -> np.ndarray:
 
 
 class LanguageModel:
-    """Reads the arrays under ``path``. ``words`` and ``pairs`` describe their counts."""
+    """Reads the arrays under ``path``. ``words`` and ``pairs`` describe their counts.
+
+    Each range of hashes has one file for each of ``FILES``. A worker keeps as many of them
+    mapped as its limit of open files allows, and maps the others while it looks into them.
+    """
 
     def __init__(self, path: str, ranges: int, train: dict, follow: dict, pairs: dict):
-        self.path, self.ranges, self.train, self.follow = path, ranges, train, follow
+        self.path, self.train, self.follow = path, train, follow
+        self.edges = np.array([(r << 64) // ranges for r in range(ranges)], np.uint64)
         self.pair_discount, self.word_discount = discounts(pairs), discounts(follow)
-        self.maps: dict[str, np.ndarray] = {}
+        self.maps: dict[str, dict[str, np.ndarray]] = {}
 
-    def array(self, part: int, name: str, dtype: str) -> np.ndarray:
-        key = f"{part:06d}/{name}"
-        if key not in self.maps:
-            self.maps[key] = shared_files.mapped(f"{self.path}/{key}", dtype)
-        return self.maps[key]
+    def arrays(self, part: int, file: str) -> dict[str, np.ndarray]:
+        key = f"{part:06d}/{file}"
+        found = self.maps.get(key) or shared_files.mapped_together(f"{self.path}/{key}", FILES[file])
+        if len(self.maps) < most_open():
+            self.maps[key] = found
+        return found
 
-    def find(self, wanted: np.ndarray, keys: str, values: dict[str, str]) -> list[np.ndarray]:
+    def find(self, wanted: np.ndarray, file: str, keys: str, *values: str) -> list[np.ndarray]:
         """The values stored for each wanted hash, 0 where it isn't there."""
         order = np.argsort(wanted)
         wanted = wanted[order]
         out = [np.zeros(len(wanted), np.int64) for _ in values]
-        edges = np.searchsorted(wanted, np.array([(r << 64) // self.ranges for r in range(self.ranges)], np.uint64))
-        for part, (a, b) in enumerate(zip(edges, [*edges[1:], len(wanted)])):
-            if b > a and len(known := self.array(part, keys, "<u8")):
+        bounds = np.append(np.searchsorted(wanted, self.edges), len(wanted))
+        for part in np.flatnonzero(np.diff(bounds)).tolist():
+            a, b = bounds[part : part + 2]
+            arrays = self.arrays(part, file)
+            if len(known := arrays[keys]):
                 at = np.minimum(np.searchsorted(known, wanted[a:b]), len(known) - 1)
                 hit = known[at] == wanted[a:b]
-                for found, (name, dtype) in zip(out, values.items()):
-                    found[order[a:b][hit]] = self.array(part, name, dtype)[at[hit]]
+                for found, name in zip(out, values):
+                    found[order[a:b][hit]] = arrays[name][at[hit]]
         return out
 
     def score(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """Token counts and log10 probabilities of whole texts."""
         token, before, begins, known = read_tokens(texts)
-        count, = self.find(known, "words", {"word_counts": "<u4"})
+        count, = self.find(known, "words", "words", "counts")
         upper = known >> HALF << HALF
-        follow, = self.find(upper, "follows", {"follow_counts": "<u4"})
-        total, once, twice, more = self.find(upper, "contexts", {"totals": "<u8", "once": "<u4", "twice": "<u4", "more": "<u4"})
-        seen, = self.find(upper[before] | known[token] >> HALF, "pairs", {"pair_counts": "<u4"})
+        follow, = self.find(upper, "follows", "words", "counts")
+        total, once, twice, more = self.find(upper, "pairs", "contexts", "totals", "once", "twice", "more")
+        seen, = self.find(upper[before] | known[token] >> HALF, "pairs", "pairs", "counts")
         kinds, pairs = max(1, self.follow["keys"]), max(1, self.follow["total"])
         given = sum(self.word_discount[k] * self.follow[f"n{k}"] for k in (1, 2))
         given += self.word_discount[3] * (self.follow["keys"] - self.follow["n1"] - self.follow["n2"])
@@ -184,8 +204,8 @@ def train_model(df: DataFrame) -> LanguageModel:
         context = pairs >> HALF
         first = np.flatnonzero(np.r_[True, context[1:] != context[:-1]][: len(context)])
         add = lambda x: np.add.reduceat(x, first) if len(first) else x
-        shared_files.save(f"{path}/{part:06d}", {
-            "pairs": pairs, "pair_counts": counts.astype("<u4"), "contexts": context[first] << HALF, "totals": add(counts).astype("<u8"),
+        shared_files.save_together(f"{path}/{part:06d}", "pairs", {
+            "pairs": pairs, "contexts": context[first] << HALF, "totals": add(counts).astype("<u8"), "counts": counts.astype("<u4"),
             **{n: add(on.astype(np.int64)).astype("<u4") for n, on in (("once", counts == 1), ("twice", counts == 2), ("more", counts > 2))},
         })
         frequent = frequency_row("pair", counts)
@@ -193,11 +213,11 @@ def train_model(df: DataFrame) -> LanguageModel:
         first = pa.RecordBatch.from_pydict({"kind": ["note"], "part": pa.array([part], pa.int32()), "size": [0], "data": [note]})
         return pa.Table.from_batches([first, *packed("follow", *sum_counts(pairs << HALF, np.ones(len(pairs), np.int64)), ranges)])
 
-    def add_words(names: tuple[str, str]) -> Callable:
+    def add_words(file: str) -> Callable:
         def work(key: tuple, table: pa.Table) -> pa.Table:
             keys, counts = merged(table)
-            shared_files.save(f"{path}/{key[0].as_py():06d}", {names[0]: keys, names[1]: counts.astype("<u4")})
-            return pa.table(frequency_row(names[0], counts))
+            shared_files.save_together(f"{path}/{key[0].as_py():06d}", file, {"words": keys, "counts": counts.astype("<u4")})
+            return pa.table(frequency_row(file, counts))
 
         return work
 
@@ -211,8 +231,8 @@ def train_model(df: DataFrame) -> LanguageModel:
         every.where("kind = 'word'").withColumn("kind", F.lit("follow"))
     ).write.partitionBy("kind").parquet(followed)
     followed = spark.read.schema(PACKED).parquet(followed)
-    words = counted.where("kind = 'word'").groupBy("part").applyInArrow(add_words(("words", "word_counts")), FREQUENCY)
-    follows = followed.where("kind = 'follow'").groupBy("part").applyInArrow(add_words(("follows", "follow_counts")), FREQUENCY)
+    words = counted.where("kind = 'word'").groupBy("part").applyInArrow(add_words("words"), FREQUENCY)
+    follows = followed.where("kind = 'follow'").groupBy("part").applyInArrow(add_words("follows"), FREQUENCY)
     names = ["keys", "total", "n1", "n2", "n3", "n4"]
     sums = {r.kind: r.asDict() for r in words.union(follows).groupBy("kind").agg(*(F.sum(n).alias(n) for n in names)).collect()}
     notes = [np.frombuffer(r.data, "<i8") for r in followed.where("kind = 'note'").select("data").toLocalIterator()]

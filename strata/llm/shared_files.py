@@ -32,6 +32,23 @@ def save(uri: str, arrays: dict[str, np.ndarray]) -> None:
         system.move(part, f"{path}/{name}")
 
 
+def save_together(uri: str, name: str, arrays: dict[str, np.ndarray]) -> None:
+    """Write arrays as one file, for :func:`mapped_together`."""
+    parts = [np.array([len(a) for a in arrays.values()], "<i8"), *arrays.values()]
+    save(uri, {name: np.frombuffer(b"".join(a.tobytes() + bytes(-a.nbytes % 8) for a in parts), np.uint8)})
+
+
+def mapped_together(uri: str, dtypes: dict[str, str]) -> dict[str, np.ndarray]:
+    """Memory-map a file of several arrays, whose names and types are given in order."""
+    data = mapped(uri, "u1")
+    at, found = 8 * len(dtypes), {}
+    for size, (name, dtype) in zip(data[:at].view("<i8").tolist(), dtypes.items()):
+        end = at + size * np.dtype(dtype).itemsize
+        found[name] = data[at:end].view(dtype)
+        at = end + -end % 8
+    return found
+
+
 def mapped(uri: str, dtype: str) -> np.ndarray:
     """Memory-map an array, from a scratch copy where the folder isn't a mounted one."""
     system, path = located(uri)

@@ -3,6 +3,7 @@
 All texts, numbers and addresses are made up for the tests.
 """
 
+import math
 import os
 import random
 import re
@@ -193,7 +194,47 @@ def test_nearest_neighbours_with_ties_and_unsound_vectors(spark):
     assert learned_partitions.nearest_neighbours(df.limit(0), "true").count() == 0
 
 
-def test_language_model_sums_to_one_and_handles_odd_rows(spark, odd, empty):
+def plain_bigram_model(texts):
+    """Interpolated modified Kneser-Ney probabilities of word pairs, from plain counts."""
+    pairs = Counter(p for t in texts for p in zip(["<s>", *t.lower().split()], [*t.lower().split(), "</s>"]))
+    follows = Counter(word for _, word in pairs)
+
+    def discount(counts):
+        n = [0, *(max(1, sum(c == k for c in counts.values())) for k in (1, 2, 3, 4))]
+        y = n[1] / (n[1] + 2 * n[2])
+        return lambda c: c and min(max(min(c, 3) - (min(c, 3) + 1) * y * n[min(c, 3) + 1] / n[min(c, 3)], 0.1), min(c, 3))
+
+    of_pair, of_word = discount(pairs), discount(follows)
+    spare = sum(map(of_word, follows.values())) / len(pairs)
+    base = lambda w: (follows[w] - of_word(follows[w])) / len(pairs) + spare / (len(follows) + 1)
+
+    def likely(before, word):
+        counts = [c for (b, _), c in pairs.items() if b == before]
+        if not counts:
+            return base(word)
+        return (pairs[before, word] - of_pair(pairs[before, word]) + sum(map(of_pair, counts)) * base(word)) / sum(counts)
+
+    return likely, [*follows, "an unseen word"]
+
+
+def test_language_model_equals_plain_counts_over_many_ranges(spark, monkeypatch):
+    rng = random.Random(8)
+    words = [f"w{k}" for k in range(60)]
+    texts = [" ".join(rng.choices(words, range(60, 0, -1), k=rng.randint(0, 30))) for _ in range(80)]
+    monkeypatch.setattr(language_model, "RANGE_BYTES", sum(map(len, texts)) / 1500)
+    monkeypatch.setattr(language_model, "most_open", lambda: 20)
+    model = language_model.train_model(spark.createDataFrame(enumerate(texts), "doc_id long, text string"))
+    likely, vocabulary = plain_bigram_model(texts)
+    assert len(model.edges) >= 1500
+    for before in ("<s>", "w0", "w59", "never"):
+        assert sum(likely(before, w) for w in vocabulary) == pytest.approx(1)
+    asked = [*texts[:20], "", "W1 never w2", "never never"]
+    plain = [sum(math.log10(likely(*p)) for p in zip(["<s>", *t.lower().split()], [*t.lower().split(), "</s>"])) for t in asked]
+    assert model.score(pa.array(asked))["score"] == pytest.approx(plain)
+    assert len(model.maps) == 20
+
+
+def test_language_model_handles_odd_rows(spark, odd, empty):
     df = spark.createDataFrame([(1, "a b a c"), (2, "a b"), (3, "c a b b")], "doc_id long, text string")
     model = language_model.train_model(df)
     after_a = [f"a {w}" for w in ("a", "b", "c")]
