@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.graph import reachable, without_dead_ends
-from strata.session import cut_lineage
+from strata.session import cut_lineage, stored
 
 OBJECT_TYPES = ["TABLE", "VIEW", "FUNCTION"]
 OBJECT_PRIVILEGES = ["SELECT", "MODIFY", "EXECUTE"]
@@ -42,7 +42,8 @@ def group_closure(memberships: DataFrame, start: DataFrame | None = None) -> Dat
     member to the group; a group on a cycle is a group of itself.
 
     Only group-to-group edges are iterated (groups are few next to users);
-    users then join once to the closed group graph.
+    users then join once to the closed group graph. With ``start``, a table of
+    members, only groups above those are visited.
     """
     edges = memberships.select("member", "group_name").where(
         F.col("member").isNotNull() & F.col("group_name").isNotNull()
@@ -52,7 +53,8 @@ def group_closure(memberships: DataFrame, start: DataFrame | None = None) -> Dat
         direct = edges.join(start.select("member").distinct(), "member", "left_semi")
     groups = edges.select(F.col("group_name").alias("member")).distinct()
     nested = edges.join(groups, "member", "left_semi")
-    up = reachable(nested, "member", "group_name").select(
+    entered = None if start is None else direct.select(F.col("group_name").alias("member"))
+    up = reachable(nested, "member", "group_name", entered).select(
         F.col("member").alias("via"), F.col("group_name").alias("ancestor")
     )
     through = direct.join(up, direct["group_name"] == up["via"]).select(
@@ -191,7 +193,8 @@ def effective_object_access(
     holds USAGE on that schema's catalog (possibly three different identities);
     plus ``(owner, o, 'OWNER')`` for every object with an owner.
     """
-    ident = identities(memberships, grant_log)
+    # Three of the joins below need the identities, so they are worked out once.
+    ident = stored(identities(memberships, grant_log), "identities")
     gif = grants_in_force(grant_log).where(
         F.col("privilege").isin("USAGE", *OBJECT_PRIVILEGES)
     )

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +31,7 @@ READINGS_SCHEMA = T.StructType(
 )
 # Readings of devices with clocks of their own, numbered beyond the INT range.
 UNSYNCED_SCHEMA = T.StructType([T.StructField("device_id", T.LongType()), *READINGS_SCHEMA.fields[1:]])
+MERGE_EVERY = 20  # batches of a change log between two merges
 READING_KEY = ["device_id", "mrn", "name", "time", "heartrate"]
 
 
@@ -76,19 +79,60 @@ def _batch_writer(sink: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def update_to_changelog(aggregated: DataFrame, sink: str, checkpoint: str) -> None:
+def update_to_changelog(aggregated: DataFrame, sink: str, checkpoint: str, keys: list[str]) -> None:
     """Run a streaming aggregation in update mode; each micro-batch's changed
     groups go to partition ``batch_id`` of ``sink``. The aggregation state
-    lives in the checkpoint, so a restart continues the running totals."""
-    _run(aggregated.writeStream.outputMode("update").foreachBatch(_batch_writer(sink)), checkpoint)
+    lives in the checkpoint, so a restart continues the running totals. Every
+    ``MERGE_EVERY`` batches the log is merged, see :func:`merge_changelog`."""
+    write_batch = _batch_writer(sink)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, batch_id)
+        if batch_id and batch_id % MERGE_EVERY == 0:
+            merge_changelog(batch.sparkSession, sink, keys)
+
+    _run(aggregated.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+
+
+def read_changelog(spark: SparkSession, sink: str) -> DataFrame:
+    """The rows of the last merge and of all batches after it, with ``batch_id``."""
+    log = spark.read.parquet(sink)
+    try:
+        marks = spark.read.schema("merged_until BIGINT, folder STRING").parquet(f"{sink}/_merged/marks")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return log
+    last = marks.agg(F.max(F.struct("merged_until", "folder")).alias("last")).first().last
+    if last is None:
+        return log
+    merged = spark.read.schema(log.schema).parquet(f"{sink}/_merged/{last.folder}")
+    return merged.unionByName(log.where(F.col("batch_id") > last.merged_until))
+
+
+def merge_changelog(spark: SparkSession, sink: str, keys: list[str]) -> None:
+    """Merge the log into one row per key, so that readers skip all batches written so far.
+
+    The merged rows count from the moment their mark is written, which is one small file after all
+    of them. A merge that is stopped changes nothing and can be repeated. A batch that the stream repeats after a
+    stop holds the same rows again, so it may have been merged before. Merged batches stay where they are."""
+    latest = _latest(read_changelog(spark, sink), keys)
+    folder = uuid.uuid4().hex
+    latest.write.parquet(f"{sink}/_merged/{folder}")
+    until = spark.read.schema(latest.schema).parquet(f"{sink}/_merged/{folder}").agg(F.max("batch_id").alias("merged_until"))
+    mark = until.where("merged_until IS NOT NULL").withColumn("folder", F.lit(folder))
+    mark.coalesce(1).write.mode("append").parquet(f"{sink}/_merged/marks")
+
+
+def _latest(log: DataFrame, keys: list[str]) -> DataFrame:
+    values = [c for c in log.columns if c not in keys]
+    latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("latest")
+    return log.groupBy(*keys).agg(latest).select(*keys, "latest.*")
 
 
 def latest_per_key(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
     """Current value of every group: its row from the latest micro-batch."""
-    log = spark.read.parquet(sink)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
-    return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+    return _latest(read_changelog(spark, sink), keys).drop("batch_id")
 
 
 # -- jobs --------------------------------------------------------------------
@@ -142,8 +186,9 @@ def stream_daily_mean(spark: SparkSession, landing: str, sink: str, checkpoint:
     agg = stream.groupBy("mrn", "name", day_of().alias("date")).agg(
         F.sum("heartrate").alias("hr_sum"), F.count("heartrate").alias("hr_n")
     )
-    update_to_changelog(agg, sink, checkpoint)
-    cur = latest_per_key(spark, sink, ["mrn", "name", "date"])
+    keys = ["mrn", "name", "date"]
+    update_to_changelog(agg, sink, checkpoint, keys)
+    cur = latest_per_key(spark, sink, keys)
     return cur.select(
         "mrn", "name", F.try_divide(F.col("hr_sum"), F.col("hr_n")).alias("avg_heartrate"), "date"
     )
@@ -158,8 +203,9 @@ def stream_hourly_device_counts(spark: SparkSession, landing: str, sink: str, ch
         F.sum("heartrate").alias("hr_sum"),
         F.count("heartrate").alias("hr_n"),
     )
-    update_to_changelog(agg, sink, checkpoint)
-    cur = latest_per_key(spark, sink, ["device_id", "window_start"])
+    keys = ["device_id", "window_start"]
+    update_to_changelog(agg, sink, checkpoint, keys)
+    cur = latest_per_key(spark, sink, keys)
     return cur.select(
         "device_id",
         "window_start",
@@ -251,8 +297,9 @@ def stream_activity_totals(
     agg = stream.groupBy("Loyalty_Number", "Year").agg(
         F.count(F.lit(1)).alias("activity_rows"), F.sum(points_value()).alias("points")
     )
-    update_to_changelog(agg, sink, checkpoint)
-    return latest_per_key(spark, sink, ["Loyalty_Number", "Year"])
+    keys = ["Loyalty_Number", "Year"]
+    update_to_changelog(agg, sink, checkpoint, keys)
+    return latest_per_key(spark, sink, keys)
 
 
 def stream_payloads(spark: SparkSession, landing: str, sink: str, checkpoint: str) -> tuple[DataFrame, DataFrame]:
