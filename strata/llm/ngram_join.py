@@ -29,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.batches import filled, map_texts, slices, split_words
+from strata.llm.batches import filled, flag_likely, map_texts, slices, split_words
 from strata.llm.components import connected_components
 from strata.session import cut_lineage, read_table
 
@@ -317,7 +317,8 @@ def near_duplicate_groups(df: DataFrame, width: int = WORDS, percent: int = PERC
         ).alias("cell"),
         F.when(F.col("block") == F.col("other"), 2).otherwise((F.col("block") > F.col("other")).cast("int")).cast("long").alias("side"),
     )
-    wanted = texts.select("key", "text").join(members.select("key").distinct(), "key", "left_semi")
+    # The filter also lets a few other texts through, which find no partner in the join below.
+    wanted = flag_likely(texts.select("key", "text"), "key", members.select("key"), "wanted").where("wanted")
     full = map_texts(wanted.select("text"), "text long, hashes binary", sets, SLICE).dropDuplicates(["text"])
     found = full.join(dealt, "text").groupBy("cell").applyInArrow(
         lambda table: search_cell(table, percent), "text long, near long, linked long"
@@ -343,13 +344,16 @@ def keep_one_of_each(df: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
     Texts without words are in no group and stay; rows that repeat id and text are one.
     """
-    groups = near_duplicate_groups(df, width, percent)
+    blank = F.col("group").isNull()
+    groups = near_duplicate_groups(df, width, percent).select("doc_id", "key", blank.alias("blank"), F.coalesce("group", "key").alias("group"))
+    groups = cut_lineage(groups)
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first")
-    kept = groups.where("n_shingles > 0").groupBy("group").agg(first).select("first.key")
-    kept = kept.union(groups.where("n_shingles = 0").select("key").distinct())
-    keyed = df.withColumn("__row_key", F.xxhash64("doc_id", "text"))
-    kept = kept.withColumnRenamed("key", "__row_key")
-    return keyed.join(kept, "__row_key", "left_semi").dropDuplicates(["__row_key"]).select(df.columns)
+    several = groups.groupBy("blank", "group").agg(first, F.count("*").alias("rows")).where("rows > 1")
+    shared = groups.join(several, ["blank", "group"]).select(F.col("key").alias("__row_key"), (F.col("key") != F.col("first.key")).alias("copy"))
+    # Most rows are alone in their group. They stay where they are; only the others are shuffled.
+    keyed = flag_likely(df.withColumn("__row_key", F.xxhash64("doc_id", "text")), "__row_key", shared.select("__row_key"), "__shared")
+    kept = keyed.where("__shared").join(shared.where("copy"), "__row_key", "left_anti").dropDuplicates(["__row_key"])
+    return keyed.where("NOT __shared").select(df.columns).union(kept.select(df.columns))
 
 
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:

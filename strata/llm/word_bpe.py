@@ -35,6 +35,7 @@ END = "</w>"
 # The tokenizer's own split of a text: English endings, letters, single digits, other signs.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+"
 LONG = 256  # bytes of a piece that is merged by itself
+SLICE = 1 << 20  # bytes of text that are encoded at a time
 
 
 def byte_signs() -> list[str]:
@@ -335,7 +336,7 @@ def encode_texts(df: DataFrame, tokenizer: str, lexicon_words: int = LEXICON_WOR
 
         return work
 
-    return map_texts(df.select("doc_id", "text"), "doc_id long, n_tokens long, ids array<int>", make)
+    return map_texts(df.select("doc_id", "text"), "doc_id long, n_tokens long, ids array<int>", make, SLICE)
 
 
 def encode_and_decode(df: DataFrame, tokenizer: str, lexicon_words: int = LEXICON_WORDS) -> DataFrame:
