@@ -25,6 +25,11 @@ STREAK = (1 << STREAK_BITS) - 1
 SHARES = np.array([1, *((1 << SHARE_BITS) * (k + 0.3) / (k + 1.5) for k in range(STREAK))], np.int32)
 MAGIC = 0x53544B31
 U = np.uint64
+# Where the shares of order 2 and of order 1 end, by the streak of the first (times 8) plus that of the second.
+END_TWO = np.repeat(SHARES, STREAK + 1)
+END_ONE = END_TWO + (np.tile(SHARES, STREAK + 1) * ((1 << SHARE_BITS) - END_TWO) >> SHARE_BITS)
+BOUNDS = np.stack([0 * END_TWO, END_TWO, END_ONE, 0 * END_TWO + (1 << SHARE_BITS)], 1).astype(U)
+BLOCKS_AT_ONCE = 64  # whose guesses the encoder works out together
 
 
 class Predictor:
@@ -49,12 +54,9 @@ class Predictor:
         self.at_two = (self.last + self.before >> 4 & SLOTS - 1) + self.base
         self.slot_two, self.slot_one = self.after_two[self.at_two], self.after_one[self.at_one]
         self.two, self.one = self.slot_two >> STREAK_BITS, self.slot_one >> STREAK_BITS
-        end_two = SHARES[self.slot_two & STREAK]
-        share = SHARES[self.slot_one & STREAK]
-        share *= (1 << SHARE_BITS) - end_two
-        share >>= SHARE_BITS
-        self.bounds[1] = end_two
-        self.bounds[2] = end_two + share
+        streaks = (self.slot_two & STREAK) << STREAK_BITS | self.slot_one & STREAK
+        self.bounds[1] = END_TWO[streaks]
+        self.bounds[2] = END_ONE[streaks]
 
     def pick(self, rows: np.ndarray, order: np.ndarray) -> np.ndarray:
         """For each block, the entry of ``rows`` for the order that codes its symbol."""
@@ -70,6 +72,36 @@ class Predictor:
         self.last = symbol * 2053
 
 
+def guesses(symbols: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What :class:`Predictor` finds in the slot of each symbol, for blocks whose symbols are all known.
+
+    Returns how often in a row the guess was right (0: no guess), and whether it is the symbol.
+    """
+    by = (np.argsort(slots, axis=1, kind="stable") + np.arange(len(slots))[:, None] * BLOCK).ravel()
+    slot, symbol, place = slots.ravel()[by], symbols.ravel()[by], np.arange(len(by))
+    seen = np.append(False, slot[1:] == slot[:-1])
+    seen[::BLOCK] = False
+    right = seen & np.append(False, symbol[1:] == symbol[:-1])
+    run = np.minimum(place - np.maximum.accumulate(np.where(right, 0, place)) + 1, STREAK)
+    streaks, hits = np.zeros(len(by), np.int16), np.zeros(len(by), bool)
+    streaks[by], hits[by] = np.append(0, run[:-1]) * seen, right
+    return streaks.reshape(slots.shape), hits.reshape(slots.shape)
+
+
+def foresee(symbols: np.ndarray) -> np.ndarray:
+    """For each symbol of the blocks, the place in ``BOUNDS`` where the share of the order that codes it begins."""
+    found = np.zeros(symbols.shape, np.uint8)
+    for k in range(0, len(symbols), BLOCKS_AT_ONCE):
+        some = symbols[k : k + BLOCKS_AT_ONCE]
+        last, before = np.zeros_like(some), np.zeros_like(some)
+        last[:, 1:] = some[:, :-1] * 2053
+        before[:, 1:] = last[:, :-1] >> 1
+        two, at_two = guesses(some, (last + before >> 4 & SLOTS - 1).astype(np.uint8))
+        one, at_one = guesses(some, (last >> 3 & SLOTS - 1).astype(np.uint8))
+        found[k : k + BLOCKS_AT_ONCE] = (two << STREAK_BITS | one) * 4 + np.where(at_two, 0, np.where(at_one, 1, 2))
+    return found
+
+
 def frequencies(symbols: np.ndarray, kinds: int) -> np.ndarray:
     """Counts scaled to a sum of 2 to the power ``COUNT_BITS``, each at least 1."""
     counts = np.bincount(symbols, minlength=kinds)
@@ -110,17 +142,13 @@ def encode(ids: np.ndarray) -> bytes:
     low, width = np.zeros(blocks, U), np.full(blocks, 2**64 - 1, U)
     out = np.zeros((BLOCK + 3, blocks), U)
     flat, at = out.ravel(), np.arange(blocks) + blocks
-    predictor = Predictor(blocks)
-    for symbol in np.ascontiguousarray(symbols.reshape(blocks, BLOCK).T):
-        predictor.guess()
-        not_two = predictor.two != symbol + 1
-        plain = not_two & (predictor.one != symbol + 1)
-        order = not_two.astype(np.int64) + plain
-        first = predictor.pick(predictor.bounds, order)
-        inner = len(alphabet) + plain * (symbol - len(alphabet))
+    places = foresee(symbols.reshape(blocks, BLOCK))
+    symbols[places.ravel() % 4 < 2] = len(alphabet)
+    begins, sizes = BOUNDS.ravel(), np.diff(BOUNDS, append=U(0)).ravel()
+    for inner, place in zip(np.ascontiguousarray(symbols.reshape(blocks, BLOCK).T), np.ascontiguousarray(places.T)):
         width >>= U(SHARE_BITS)
-        add = width * first
-        width *= predictor.pick(predictor.bounds, order + 1) - first
+        add = width * begins[place]
+        width *= sizes[place]
         width >>= U(COUNT_BITS)
         add += width * start[inner]
         width *= size[inner]
@@ -128,12 +156,11 @@ def encode(ids: np.ndarray) -> bytes:
         carried = np.flatnonzero(low < add)
         flat[at[carried] - blocks] += U(1)
         full = np.flatnonzero(width < U(2**32))
-        ready, place = low[full], at[full]
-        flat[place] = ready >> U(32)
-        at[full] = place + blocks
+        ready, end = low[full], at[full]
+        flat[end] = ready >> U(32)
+        at[full] = end + blocks
         low[full] = ready << U(32)
         width[full] <<= U(32)
-        predictor.learn(symbol)
     for shift in (32, 0):
         flat[at] = low >> U(shift) & U(2**32 - 1)
         at += blocks

@@ -47,7 +47,7 @@ class WordIds:
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text starts in it."""
         codes, starts, dictionary = split_words(texts)
-        words = dictionary.to_pylist()
+        words = dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.index) > KEPT_WORDS:
             self.forget()
         if new := [w for w in words if w not in self.index]:
